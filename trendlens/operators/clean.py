@@ -64,6 +64,10 @@ def clean_posts(raw: DataFrame) -> DataFrame:
     return raw.select(*[exprs.get(n, F.col(n)).alias(n) for n in CLEAN_NAMES])
 
 
+# Text that reads as the number NaN: any letter case, white space around it ignored.
+NAN_TEXT_PATTERN = r"^[ \t\n\r\f\x0B]*[nN][aA][nN][ \t\n\r\f\x0B]*$"
+
+
 def missing_profile(raw: DataFrame, by: str = "sourcehashtag") -> DataFrame:
     """Per trend, count missing cells of every other column before cleaning.
 
@@ -77,7 +81,7 @@ def missing_profile(raw: DataFrame, by: str = "sourcehashtag") -> DataFrame:
         c = F.col(f"`{field.name}`")
         missing = c.isNull()
         if isinstance(field.dataType, StringType):
-            missing = missing | (F.lower(F.trim(c)) == F.lit("nan"))
+            missing = missing | c.rlike(NAN_TEXT_PATTERN)
         aggs.append(F.count_if(missing).alias(field.name))
     return raw.groupBy(by).agg(*aggs)
 
