@@ -93,3 +93,58 @@ def text_variant_families(raw: DataFrame) -> DataFrame:
             F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"),
         )
     )
+
+
+def synchronized_copies(
+    posts: DataFrame,
+    span_seconds: int = 60,
+    min_accounts: int = 3,
+    account_col: str = "username",
+    slice_seconds: int = 3600,
+) -> DataFrame:
+    """Texts that at least `min_accounts` accounts posted within one `span_seconds` span.
+
+    For each (trend, text): max_accounts_60s = the most distinct accounts having a post
+    dated inside one closed span [s, s + span], over every start s; first_post = earliest
+    date; accounts = distinct accounts overall. Only dated rows with a text and an account
+    take part.
+
+    An account covers the starts s in [t - span, t] for each of its posts at t; its
+    overlapping intervals are merged first so it counts once. A sweep over the interval
+    ends then counts covering accounts. The sweep is a running sum computed per time slice
+    with the slice's offset added, so a viral text is not processed by one task alone.
+    """
+    span_us = span_seconds * 1_000_000
+    base = posts.where(
+        F.col("content").isNotNull() & F.col(account_col).isNotNull() & F.col("date").isNotNull()
+    ).select(TREND, "content", F.col(account_col).alias("acct"), "date")
+    stamps = base.select(TREND, "content", "acct", F.unix_micros("date").alias("us")).distinct()
+
+    per_acct = Window.partitionBy(TREND, "content", "acct").orderBy("us")
+    starts = stamps.withColumn(
+        "new", F.coalesce((F.col("us") - F.lag("us").over(per_acct) > span_us).cast("int"), F.lit(1)))
+    islands = starts.withColumn(
+        "island", F.sum("new").over(per_acct.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).groupBy(TREND, "content", "acct", "island").agg(
+        (F.min("us") - span_us).alias("open"), (F.max("us") + 1).alias("close"))
+
+    events = islands.select(TREND, "content", F.col("open").alias("x"), F.lit(1).alias("delta")).unionByName(
+        islands.select(TREND, "content", F.col("close").alias("x"), F.lit(-1).alias("delta"))
+    ).withColumn("slice", F.floor(F.col("x") / (slice_seconds * 1_000_000)))
+
+    totals = events.groupBy(TREND, "content", "slice").agg(F.sum("delta").alias("s"))
+    before = Window.partitionBy(TREND, "content").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(TREND, "content", "slice", F.coalesce(F.sum("s").over(before), F.lit(0)).alias("offset"))
+    running = Window.partitionBy(TREND, "content", "slice").orderBy("x", "delta").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    peak = (
+        events.join(offsets, [TREND, "content", "slice"])
+        .select(TREND, "content", (F.col("offset") + F.sum("delta").over(running)).alias("active"))
+        .groupBy(TREND, "content").agg(F.max("active").alias("max_accounts_60s"))
+        .where(F.col("max_accounts_60s") >= min_accounts)
+    )
+    summary = base.groupBy(TREND, "content").agg(
+        F.min("date").alias("first_post"), F.count_distinct("acct").alias("accounts"))
+    return peak.join(summary, [TREND, "content"]).select(
+        TREND, "content", F.col("max_accounts_60s").cast("bigint").alias("max_accounts_60s"),
+        "first_post", "accounts")
