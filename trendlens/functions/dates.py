@@ -48,15 +48,25 @@ def millis_to_timestamp(c: str | Column) -> Column:
     return F.timestamp_millis(_col(c))
 
 
+def _two_digits(v: Column) -> Column:
+    return F.lpad(v.cast("string"), 2, "0")
+
+
 def millis_to_text(c: str | Column) -> Column:
     """Epoch milliseconds as `yyyy-MM-dd HH:mm:ss` UTC wall-clock text (fraction dropped).
 
-    The text is built from the UTC calendar fields, so it does not depend on the session
-    time zone, and `parse_post_date` gives back the same second.
+    Built from the UTC day number and the second of the day, so it does not depend on the
+    session time zone, and `parse_post_date` gives back the same second.
     """
-    ts = F.timestamp_millis(_col(c))
-    utc = F.convert_timezone(F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(utc, "yyyy-MM-dd HH:mm:ss")
+    ms = _col(c)
+    day = F.floor(ms / 86400000)
+    second = F.floor((ms - day * 86400000) / 1000).cast("int")
+    return F.when(ms.isNotNull(), F.concat(
+        F.date_from_unix_date(day.cast("int")).cast("string"), F.lit(" "),
+        _two_digits(F.floor(second / 3600)), F.lit(":"),
+        _two_digits(F.floor(second / 60) % 60), F.lit(":"),
+        _two_digits(second % 60),
+    ))
 
 
 def whole_seconds(c: str | Column) -> Column:
