@@ -8,38 +8,13 @@ cluster is shared storage; the warehouse directory is the fallback when it is un
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators.clean import clean_posts
+from trendlens.session import ensure_checkpoint_dir, work_dir, work_root
 from trendlens.sources import tables
 
-
-def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job output of this session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
-
-
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path for one run of job `name` (not created here)."""
-    return f"{work_root(spark)}/trendlens/{name}-{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make `DataFrame.checkpoint()` write to the shared work folder when none is set."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    path = f"{work_root(spark)}/trendlens/rdd-checkpoints"
-    sc.setCheckpointDir(path)
-    return path
+__all__ = ["clean", "ensure_checkpoint_dir", "raw_posts", "work_dir", "work_root"]
 
 
 def raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
