@@ -52,6 +52,11 @@ def text_variant_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     return d.text_variant_families(raw)
 
 
+def coordinated_account_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of accounts that posted three or more of the same texts within a trend."""
+    return d.coordinated_pairs(clean(spark, tables_dir), min_shared=3)
+
+
 _SQL_SHARED = f"""WITH {SQL_CLEAN_POSTS_CTE},
 shared AS (
   SELECT sourcehashtag, content, count(DISTINCT username)::BIGINT AS count
@@ -76,3 +81,10 @@ TEXT_VARIANT_FAMILIES_SQL = f"""SELECT sourcehashtag, norm AS content,
 FROM (SELECT sourcehashtag, content, username, {SQL_NORMALIZE_CONTENT} AS norm FROM post_dumps)
 WHERE norm IS NOT NULL
 GROUP BY sourcehashtag, norm HAVING count(DISTINCT content) >= 2"""
+
+COORDINATED_ACCOUNT_PAIRS_SQL = f"""WITH {SQL_CLEAN_POSTS_CTE},
+m AS (SELECT DISTINCT sourcehashtag, content, username FROM clean
+      WHERE content IS NOT NULL AND username IS NOT NULL)
+SELECT a.sourcehashtag, a.username AS u1, b.username AS u2, count(*)::BIGINT AS shared_texts
+FROM m a JOIN m b ON a.sourcehashtag = b.sourcehashtag AND a.content = b.content AND a.username < b.username
+GROUP BY a.sourcehashtag, a.username, b.username HAVING count(*) >= 3"""
