@@ -111,27 +111,47 @@ def synchronized_copies(
 
     An account covers the starts s in [t - span, t] for each of its posts at t; its
     overlapping intervals are merged first so it counts once. A sweep over the interval
-    ends then counts covering accounts. The sweep is a running sum computed per time slice
-    with the slice's offset added, so a viral text is not processed by one task alone.
+    ends then counts covering accounts. Both steps work per hour slice: neighbouring posts
+    and the sweep's running sum are computed inside slices, with slice boundaries settled
+    from small per-slice summaries, so neither a viral text nor an account repeating one
+    text thousands of times is processed by one task alone.
     """
     span_us = span_seconds * 1_000_000
+    slice_us = slice_seconds * 1_000_000
     base = posts.where(
         F.col("content").isNotNull() & F.col(account_col).isNotNull() & F.col("date").isNotNull()
     ).select(TREND, "content", F.col(account_col).alias("acct"), "date")
-    stamps = base.select(TREND, "content", "acct", F.unix_micros("date").alias("us")).distinct()
-
-    per_acct = Window.partitionBy(TREND, "content", "acct").orderBy("us")
-    starts = stamps.withColumn(
-        "new", F.coalesce((F.col("us") - F.lag("us").over(per_acct) > span_us).cast("int"), F.lit(1)))
-    islands = starts.withColumn(
-        "island", F.sum("new").over(per_acct.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).groupBy(TREND, "content", "acct", "island").agg(
-        (F.min("us") - span_us).alias("open"), (F.max("us") + 1).alias("close"))
-
-    events = islands.select(TREND, "content", F.col("open").alias("x"), F.lit(1).alias("delta")).unionByName(
-        islands.select(TREND, "content", F.col("close").alias("x"), F.lit(-1).alias("delta"))
-    ).withColumn("slice", F.floor(F.col("x") / (slice_seconds * 1_000_000)))
-
+    key = [TREND, "content", "acct"]
+    stamps = base.select(*key, F.unix_micros("date").alias("us")).distinct().withColumn(
+        "slice", F.floor(F.col("us") / slice_us))
+
+    # Neighbouring posts of the same account and text: inside a slice from a window over
+    # (account, text, slice); across slices from a per-slice summary ordered per account.
+    in_slice = Window.partitionBy(*key, "slice").orderBy("us")
+    marked = stamps.select(
+        *key, "slice", "us",
+        F.lag("us").over(in_slice).alias("prev_in"), F.lead("us").over(in_slice).alias("next_in"))
+    per_slice = stamps.groupBy(*key, "slice").agg(F.min("us").alias("first_us"), F.max("us").alias("last_us"))
+    by_slice = Window.partitionBy(*key).orderBy("slice")
+    neighbours = per_slice.select(
+        *key, "slice",
+        F.lag("last_us").over(by_slice).alias("prev_slice_last"),
+        F.lead("first_us").over(by_slice).alias("next_slice_first"))
+    linked = marked.join(neighbours, [*key, "slice"]).select(
+        TREND, "content", "us",
+        F.coalesce("prev_in", "prev_slice_last").alias("prev"),
+        F.coalesce("next_in", "next_slice_first").alias("next"))
+
+    # An account covers the starts s in [t - span, t] of each post t; its overlapping
+    # intervals form islands: one opens where the previous post is more than a span
+    # earlier, and closes where the next post is more than a span later.
+    opens = linked.where(F.col("prev").isNull() | (F.col("us") - F.col("prev") > span_us)).select(
+        TREND, "content", (F.col("us") - span_us).alias("x"), F.lit(1).alias("delta"))
+    closes = linked.where(F.col("next").isNull() | (F.col("next") - F.col("us") > span_us)).select(
+        TREND, "content", (F.col("us") + 1).alias("x"), F.lit(-1).alias("delta"))
+    events = opens.unionByName(closes).withColumn("slice", F.floor(F.col("x") / slice_us))
+
+    # Running count of covering accounts: per slice, plus the net count of earlier slices.
     totals = events.groupBy(TREND, "content", "slice").agg(F.sum("delta").alias("s"))
     before = Window.partitionBy(TREND, "content").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(TREND, "content", "slice", F.coalesce(F.sum("s").over(before), F.lit(0)).alias("offset"))
