@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from trendlens.functions import list_text
 from trendlens.schema import RAW_NAMES, RAW_SCHEMA
 
 # A JSON dump may carry the pandas index under its original header.
@@ -30,7 +31,15 @@ def read_posts(spark: SparkSession, path: str | list[str], multi_line: bool = Fa
     schema = StructType(RAW_SCHEMA.fields + [StructField(_INDEX_HEADER, LongType())])
     df = spark.read.schema(schema).option("multiLine", multi_line).json(path)
     df = df.withColumn("unnamed_0", F.coalesce(F.col("unnamed_0"), F.col(f"`{_INDEX_HEADER}`")))
-    return df.select(*[F.col(f"`{n}`") for n in RAW_NAMES])
+    return df.withColumn("hashtags", _as_list_text("hashtags")).select(*[F.col(f"`{n}`") for n in RAW_NAMES])
+
+
+def _as_list_text(c: str):
+    """A JSON array value read into a text column (any spacing or line breaks) becomes list
+    text `['a', 'b']`, the form archive dumps store; other text is unchanged."""
+    col = F.col(c)
+    parsed = F.from_json(col, "array<string>", {"allowSingleQuotes": "true"})
+    return F.when(F.ltrim(col).startswith("["), F.coalesce(list_text(parsed), col)).otherwise(col)
 
 
 def load_trends(
