@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every job with a SQL statement beside it gives the same rows as DuckDB running it over the same tables."""
 
 import importlib
 import inspect
@@ -37,6 +37,6 @@ def _con(folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,fn,sql", _cases())
-def test_matches_reference_sql(spark, module, fn, sql, folder):
+def test_matches_its_sql(spark, module, fn, sql, folder):
     df = getattr(module, fn)(spark, sf_dir(folder))
     assert_same(df, _con(folder), sql)

@@ -26,7 +26,7 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_posts(tables.post_dumps(spark, tables_dir))
 
 
-# DuckDB expressions and common table expressions used by the reference SQL of the jobs.
+# DuckDB expressions and common table expressions for the SQL statements that restate the jobs.
 # They state the cleaning rules in plain SQL over the `post_dumps` table.
 SQL_PARSE_DATE = r"""CASE
     WHEN regexp_matches(date, '^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)') THEN try(make_timestamp(
