@@ -119,3 +119,20 @@ def test_missing_profile(raw):
     a = prof["a"]
     assert (a["content"], a["hashtags"], a["likeCount"], a["retweetCount"], a["id"]) == (1, 1, 1, 1, 0)
     assert a["card"] == 6
+
+
+def test_options(spark, raw, posts):
+    from trendlens.functions import normalize_text
+    from trendlens.operators.archive import search_posts
+
+    one = spark.createDataFrame([("A\t b  ",)], "c string")
+    assert one.select(normalize_text("c")).first()[0] == "a\t b"
+    assert one.select(normalize_text("c", all_whitespace=True)).first()[0] == "a b"
+    share = {r[0]: r[2] for r in metrics.retweet_heavy_share(posts, fill_zero=True).collect()}
+    assert share["b"] == 0.0
+    texts = {(r[0], r[1]) for r in duplicates.duplicate_texts(posts, ignore_blank=True).collect()}
+    assert texts == {("a", "vote now")}
+    found = search_posts(raw, "GO", dt.datetime(2019, 2, 10, 10), dt.datetime(2019, 2, 10, 11))
+    assert [r.id for r in found.collect()] == [2, 1]
+    assert [r.id for r in search_posts(raw, "a", "2019-02-10 10:00:00", "2019-02-10 10:00:01").collect()] == [1]
+    assert search_posts(raw, "a", "2019-02-10", "2019-02-11", limit=2).count() == 2

@@ -26,12 +26,17 @@ def fold_spaces(c: str | Column) -> Column:
     return F.btrim(F.regexp_replace(_col(c), " +", " "), F.lit(" "))
 
 
-def normalize_text(c: str | Column) -> Column:
+def normalize_text(c: str | Column, all_whitespace: bool = False) -> Column:
     """Copy-paste key of a post: '' to NULL, then lower case, then folded spaces.
 
-    The blank check runs first, so a text of spaces ends as '' rather than NULL.
+    The blank check runs first, so a text of spaces ends as '' rather than NULL. By default
+    only the space character folds, so tabs and newlines still tell texts apart; with
+    `all_whitespace` every run of white space folds to one space and edges are trimmed.
     """
-    return fold_spaces(F.lower(blank_to_null(c)))
+    lowered = F.lower(blank_to_null(c))
+    if all_whitespace:
+        return F.trim(F.regexp_replace(lowered, r"\s+", " "))
+    return fold_spaces(lowered)
 
 
 def tokenize(c: str | Column) -> Column:

@@ -20,12 +20,20 @@ def text_authors(posts: DataFrame, account_col: str = "username") -> DataFrame:
     return posts.groupBy(TREND, "content", account_col).agg(F.count(F.lit(1)).alias("n_posts"))
 
 
-def duplicate_texts(posts: DataFrame, min_authors: int = 2, account_col: str = "username") -> DataFrame:
+def duplicate_texts(
+    posts: DataFrame,
+    min_authors: int = 2,
+    account_col: str = "username",
+    ignore_blank: bool = False,
+) -> DataFrame:
     """Texts of a trend posted by at least `min_authors` distinct non-NULL accounts.
 
-    NULL content forms one group and counts like any text; '' is an ordinary text.
-    Columns: sourcehashtag, content, count (distinct accounts).
+    NULL content forms one group and counts like any text; '' is an ordinary text. With
+    `ignore_blank`, NULL and '' texts are left out. Columns: sourcehashtag, content,
+    count (distinct accounts).
     """
+    if ignore_blank:
+        posts = posts.where(F.col("content").isNotNull() & (F.col("content") != F.lit("")))
     authors = text_authors(posts, account_col)
     return (
         authors.groupBy(TREND, "content")
