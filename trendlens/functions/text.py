@@ -63,7 +63,7 @@ def word_set(c: str | Column) -> Column:
 
 # A mention: '@' not preceded by a letter, digit or underscore, then a greedy run of ASCII
 # word characters.
-MENTION_PATTERN = r"(?<![\p{L}\p{N}_])@([A-Za-z0-9_]+)"
+MENTION_PATTERN = r"(?<![\p{L}\p{Nd}_])@([A-Za-z0-9_]+)"
 
 # A link: http:// or https:// (any ASCII case) up to the next white space.
 LINK_PATTERN = r"(?i)https?://\S*"
