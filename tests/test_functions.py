@@ -37,3 +37,9 @@ def test_parse_dates(spark):
 def test_hashtag_list(spark):
     got = one_col(spark, ["['A', 'b']", '["A","b"]', "[]", "NaN", None], hashtag_list)
     assert got == [["A", "b"], ["A", "b"], [""], ["NaN"], None]
+
+
+def test_parse_dates_is_strict_about_time_fields(spark):
+    got = one_col(spark, ["2019-02-03 24:00:00", "2019-02-03 01:60:00", "2019-02-03 01:05:60",
+                          "2019-02-29 01:00:00", "2020-02-29 01:00:00"], parse_post_date)
+    assert got == [None, None, None, None, dt.datetime(2020, 2, 29, 1, 0, 0)]

@@ -34,7 +34,8 @@ def parse_post_date(c: str | Column) -> Column:
     """
     text = _col(c)
     parts = [F.regexp_extract(text, WALL_CLOCK_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    wall_clock = F.try_make_timestamp(*parts, F.lit("UTC"))
+    # Strict calendar: a second of 60 would otherwise roll over into the next minute.
+    wall_clock = F.when(parts[5] < 60, F.try_make_timestamp(*parts, F.lit("UTC")))
     millis = text.try_cast("bigint")
     from_millis = F.when(
         text.rlike(DIGITS_PATTERN) & millis.between(_MIN_MILLIS, _MAX_MILLIS),

@@ -29,13 +29,18 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB expressions and common table expressions for the SQL statements that restate the jobs.
 # They state the cleaning rules in plain SQL over the `post_dumps` table.
 SQL_PARSE_DATE = r"""CASE
-    WHEN regexp_matches(date, '^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)') THEN try(make_timestamp(
+    WHEN regexp_matches(date, '^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)')
+      AND TRY_CAST(regexp_extract(date, '^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)', 4) AS BIGINT) < 24
+      AND TRY_CAST(regexp_extract(date, '^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)', 5) AS BIGINT) < 60
+      AND TRY_CAST(regexp_extract(date, '^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)', 6) AS BIGINT) < 60
+      THEN try(make_timestamp(
       TRY_CAST(regexp_extract(date, '^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)', 1) AS BIGINT),
       TRY_CAST(regexp_extract(date, '^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)', 2) AS BIGINT),
       TRY_CAST(regexp_extract(date, '^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)', 3) AS BIGINT),
       TRY_CAST(regexp_extract(date, '^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)', 4) AS BIGINT),
       TRY_CAST(regexp_extract(date, '^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)', 5) AS BIGINT),
       TRY_CAST(regexp_extract(date, '^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)', 6) AS BIGINT)))
+    WHEN regexp_matches(date, '^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)') THEN NULL
     WHEN regexp_matches(date, '^\d+$') THEN try(epoch_ms(TRY_CAST(date AS BIGINT)))
   END"""
 
