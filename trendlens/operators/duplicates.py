@@ -153,11 +153,13 @@ def synchronized_copies(
     # An account covers the starts s in [t - span, t] of each post t; its overlapping
     # intervals form islands: one opens where the previous post is more than a span
     # earlier, and closes where the next post is more than a span later.
-    opens = linked.where(F.col("prev").isNull() | (F.col("us") - F.col("prev") > span_us)).select(
-        TREND, "content", (F.col("us") - span_us).alias("x"), F.lit(1).alias("delta"))
-    closes = linked.where(F.col("next").isNull() | (F.col("next") - F.col("us") > span_us)).select(
-        TREND, "content", (F.col("us") + 1).alias("x"), F.lit(-1).alias("delta"))
-    events = opens.unionByName(closes).withColumn("slice", F.floor(F.col("x") / slice_us))
+    opens = F.col("prev").isNull() | (F.col("us") - F.col("prev") > span_us)
+    closes = F.col("next").isNull() | (F.col("next") - F.col("us") > span_us)
+    events = linked.select(TREND, "content", F.explode(F.array(
+        F.when(opens, F.struct((F.col("us") - span_us).alias("x"), F.lit(1).alias("delta"))),
+        F.when(closes, F.struct((F.col("us") + 1).alias("x"), F.lit(-1).alias("delta"))),
+    )).alias("e")).where(F.col("e").isNotNull()).select(
+        TREND, "content", "e.x", "e.delta").withColumn("slice", F.floor(F.col("x") / slice_us))
 
     # Running count of covering accounts: per slice, plus the net count of earlier slices.
     totals = events.groupBy(TREND, "content", "slice").agg(F.sum("delta").alias("s"))
