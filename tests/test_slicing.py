@@ -59,3 +59,15 @@ def test_synchronized_copies_match_brute_force(spark):
             best = max(best, len({u for d, u in posts_ if start <= d <= end}))
         want[key] = (best, len({u for _, u in posts_}))
     assert got == want
+
+
+def test_gap_totals_match_individual_gaps(spark):
+    posts = _posts(spark, _rows())
+    for within in (False, True):
+        sums = {}
+        for trend, g in metrics.posting_gaps(posts, within_trend=within).collect():
+            s, n = sums.get(trend, (0, 0))
+            sums[trend] = (s + g, n + 1)
+        got = {r[0]: (r[1], r[2]) for r in metrics.gap_totals_by_trend(posts, within_trend=within).collect()
+               if r[2] > 0}
+        assert got == sums
