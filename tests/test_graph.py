@@ -99,3 +99,11 @@ def test_pagerank_matches_power_iteration(raw):
     assert sum(got.values()) == pytest.approx(1.0)
     for h in nodes:
         assert got[h] == pytest.approx(r[idx[h]], rel=1e-6, abs=1e-12)
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    other = spark.createDataFrame([(1000, 1001), (1002, 1001), (1003, 1003)], "a long, b long")
+    got = {r["node"]: r["component"] for r in graph.connected_components(chain.union(other)).collect()}
+    assert got == {**{n: 0 for n in range(301)}, 1000: 1000, 1001: 1000, 1002: 1000, 1003: 1003}
+    assert graph.connected_components(chain.limit(0)).count() == 0

@@ -23,42 +23,56 @@ def _text_key(trend: str, content: str):
     return F.struct(F.xxhash64(trend, content).alias("h1"), F.xxhash64(F.lit(7), trend, content).alias("h2"))
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as (a, b) edges of any orderable type.
+
+    Alternates large-star steps (link every larger neighbour to the smallest one) and small-star
+    steps (link every smaller neighbour to the smallest one) until each node hangs on the smallest
+    node of its component. The rounds grow with the logarithm of the graph, not with its longest
+    chain. Columns: node, component (its smallest node). Nodes with self-loops only are included.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull()).checkpoint()
+    loops = edges.where(F.col("a") == F.col("b")).select(F.col("a").alias("node")).distinct()
+    links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+    def state(links: DataFrame) -> tuple:
+        return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    before = None
+    while True:
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.where(F.col("b") > F.col("a")).join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        moved = large.join(lowest, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = lowest.select("a", F.col("m").alias("b")).union(moved).distinct().checkpoint()
+        after = state(links)
+        if after == before:
+            break
+        before = after
+    roots = links.select(F.col("b").alias("node")).distinct()
+    alone = loops.union(roots).distinct().join(links.select(F.col("a").alias("node")), "node", "left_anti")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(alone.select("node", F.col("node").alias("component")))
+
+
 def coposting_edges(raw: DataFrame) -> DataFrame:
-    """(text, username) memberships of texts posted by two or more usernames in a trend."""
+    """(a, b) links of every username with the smallest one that posted the same text in a trend."""
     posts = raw.select(TREND, normalize_text("content").alias("content"), "username").where(
         F.col("content").isNotNull() & F.col("username").isNotNull())
     members = posts.select(_text_key(TREND, "content").alias("text"), "username").distinct()
-    shared = members.groupBy("text").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    return members.join(shared.select("text"), "text", "left_semi")
+    first = members.groupBy("text").agg(F.min("username").alias("first"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    return members.join(first, "text").select(F.col("username").alias("a"), F.col("first").alias("b")).distinct()
 
 
-def coposting_components(raw: DataFrame, max_iterations: int = 100) -> DataFrame:
+def coposting_components(raw: DataFrame) -> DataFrame:
     """Connected components of usernames linked by posting the same text in a trend.
 
-    Min-label propagation over the bipartite (text, username) graph: each text takes the
-    smallest label of its usernames, each username the smallest label of its texts, until
-    no label changes. Columns: username, component (smallest username), component_size.
+    Columns: username, component (smallest username), component_size.
     """
-    spark = raw.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = coposting_edges(raw).checkpoint()
-    labels = edges.select("username").distinct().withColumn("label", F.col("username")).checkpoint()
-    for _ in range(max_iterations):
-        text_label = edges.join(labels, "username").groupBy("text").agg(F.min("label").alias("label"))
-        offered = edges.join(text_label, "text").groupBy("username").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "username").select(
-            "username", F.least("label", "offer").alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"))
-        updated = updated.checkpoint()
-        changed = updated.where("changed").count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "username", F.col("label").alias("component"), "component_size")
+    labels = connected_components(coposting_edges(raw))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("username"), "component", "component_size")
 
 
 def reply_thread_depth(raw: DataFrame, max_iterations: int = 64) -> DataFrame:

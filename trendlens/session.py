@@ -27,6 +27,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/trendlens/{name}-{uuid.uuid4().hex}"
 
 
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote earlier in the same run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make `DataFrame.checkpoint()` write to the shared work folder when none is set."""
     sc = spark.sparkContext
