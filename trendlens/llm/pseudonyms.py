@@ -28,7 +28,7 @@ PATTERNS = {
     "phone": r"(?:\+\d{1,3} ?)?\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
     "ip": r"(?<![\d.])\d{1,3}+\.\d{1,3}+\.\d{1,3}+\.\d{1,3}+(?!\.?\d)",
     "date": r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}+(?!\w)",
+    "card": r"(?<![\w.-])(?:\d{13,19}+|\d{4}(?:(?: \d{4}){2} \d{1,7}+|(?:-\d{4}){2}-\d{1,7}+| \d{6} \d{5}|-\d{6}-\d{5}))(?!\w)",
 }
 _ANY = "|".join(PATTERNS.values())
 
