@@ -4,7 +4,8 @@ Lines are parsed like log messages, by a tree of fixed depth: first the number o
 leading tokens, then the rest of the line. Tokens with digits are fields and stand for any value. A
 longer line may also vary in one more stretch: the rest is cut into four parts, and lines that agree
 in all but one of them share a template too. So "Page 3 of 12" and "Posted by Ann on Monday in our
-shop" are recognised whatever the number or name.
+shop" are recognised whatever the number or name. Lines that are mostly fields, such as rows of figures, have no
+template.
 
 A template that occurs in several documents is boilerplate: it stays in the document with the smallest
 id and goes from all others. Only hashes of templates are shuffled, never lines.
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.arrays import let
+from trendlens.llm.arrays import let, split_words
 from trendlens.session import work_dir
 
 #: Documents from which on a template is boilerplate.
@@ -40,10 +41,12 @@ def template_hashes(line: Column) -> Column:
         parts = [F.xxhash64(F.slice(tokens, LEADING_TOKENS + 1 + width * k, width if k < _PARTS - 1 else rest)) for k in range(_PARTS)]
         varied = [F.xxhash64(n, lead, F.lit(k), *(part for j, part in enumerate(parts) if j != k)) for k in range(_PARTS)]
         whole = F.array(F.xxhash64(n, tokens))
-        return F.when(n < MIN_TOKENS, F.array().cast("array<bigint>")).when(n < MIN_TOKENS_VARIED, whole).otherwise(F.array(*varied))
+        fixed = F.size(F.array_remove(tokens, "0"))
+        return F.when((n < MIN_TOKENS) | (2 * fixed < n), F.array().cast("array<bigint>")).when(n < MIN_TOKENS_VARIED, whole).otherwise(F.array(*varied))
 
-    fields = F.regexp_replace(F.trim(F.translate(line, "\t\r", "  ")), r"[^ ]*[0-9][^ ]*", "0")
-    return let(F.split(fields, " +"), hashes)
+    # most lines have no digit, which is quick to see
+    fields = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", "0")).otherwise(line)
+    return let(split_words(fields, r" \t\r"), hashes)
 
 
 def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
