@@ -14,6 +14,9 @@ partial data, and any task can decode any block alone.
 
 from __future__ import annotations
 
+import json
+import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -29,26 +32,52 @@ from trendlens.llm.chunks import ChunkTable, slices, texts_of
 from trendlens.llm.range_coder import FrequencyTable, decode_block, encode_block
 from trendlens.session import delete_own_folder
 
+#: A word of letters with any ASCII punctuation behind it.
+_LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~]*)")
+
+
 @lru_cache(maxsize=2)
 def _word_ids(tokenizer_path: str) -> ChunkTable:
-    """Ids per space-separated word; the tokenizer must drop white space between words."""
-    import os
+    """Ids per space-separated word; the tokenizer must drop white space between words.
 
+    Where it marks the end of each word, runs of letters are encoded many at a time and their ids told
+    apart by the marks. Punctuation behind a word has ids of its own.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probe = "a b\nc  ,d"
-    if tokenizer.encode(probe, add_special_tokens=False).ids != [
-        i for word in probe.split() for i in tokenizer.encode(word, add_special_tokens=False).ids
-    ]:
+
+    def ids_of(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if ids_of("a b\nc  ,d") != [i for word in ("a", "b", "c", ",d") for i in ids_of(word)]:
         raise ValueError(f"{tokenizer_path}: white space changes the tokens of words beside it")
+    suffix = json.loads(tokenizer.to_str())["model"].get("end_of_word_suffix")
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    if suffix and ids_of("ab,") == ids_of("ab") + ids_of(","):
+        ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    marked = bool(ends_word.any())
+
+    def encode_parts(parts: list[str]) -> list[bytes]:
+        if marked and all(map(str.isalpha, parts)):
+            ids = np.array(ids_of(" ".join(parts)), "<u4")
+            ends = np.flatnonzero(ends_word[ids]) + 1
+            if len(ends) == len(parts):
+                return [ids[a:b].tobytes() for a, b in zip([0, *ends], ends, strict=False)]
+        return [np.array(ids_of(part), "<u4").tobytes() for part in parts]
+
+    letters, others = ChunkTable(encode_parts), ChunkTable(encode_parts)
 
     def encode(words: list[str]) -> Iterator[bytes]:
-        for found in tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+        matches = [_LETTERS_AND_MARKS.fullmatch(word) if marked else None for word in words]
+        runs = letters.look_up([m[1].lower() if m[1].isascii() else m[1] for m in matches if m])
+        rest = others.look_up([m[2] if m else word for m, word in zip(matches, words, strict=True)])
+        for m, last in zip(matches, rest, strict=True):
+            yield next(runs) + last if m else last
 
     return ChunkTable(encode)
 
