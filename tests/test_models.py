@@ -57,3 +57,27 @@ def test_scores_cover_their_units(spark, folder):
     comm = pm.account_communities(spark, d).collect()
     assert len({r.handle for r in comm}) == len(comm)
     assert all(r.community <= r.handle for r in comm)
+
+
+def test_volume_anomalies_flag_only_the_spike_and_the_drop(spark):
+    # made up: a steady trend with one loud and one silent hour
+    counts = {hour: 20 + hour % 3 for hour in range(24)} | {9: 90, 15: 1}
+    rows = [(f"2020-01-01 {hour:02d}:30:00", f"u{i}", "T") for hour, n in counts.items() for i in range(n)]
+    posts = spark.createDataFrame(rows, "d string, username string, sourcehashtag string").withColumn("date", F.to_timestamp("d"))
+    flagged = models.volume_anomalies(posts).where("is_anomaly").select(F.hour("hour")).collect()
+    assert {r[0] for r in flagged} == {9, 15}
+
+
+def test_sentiment_of_made_up_posts(spark):
+    texts = ["Great work, thanks!", "what a SHAME 😡", "good and bad", "a plain post", None, "goodness"]
+    raw = spark.createDataFrame([(i, "T", t) for i, t in enumerate(texts)], "id long, sourcehashtag string, content string")
+    found = {r.id: (r.sentiment, r.label) for r in models.post_sentiment(raw).collect()}
+    assert found == {0: (1.0, "positive"), 1: (-1.0, "negative"), 2: (0.0, "neutral"), 3: (0.0, "neutral"), 4: (None, None), 5: (0.0, "neutral")}
+
+
+def test_two_groups_joined_by_one_mention_stay_two_communities(spark):
+    # made up: two groups that each share three texts
+    edges = [(f"@{group}{i}", f"#{group}{text}", 1.0) for group in "ab" for i in range(5) for text in range(3)] + [("@a0", "@b0", 1.0)]
+    found = {r.node: r.community for r in models.label_propagation_communities(spark.createDataFrame(edges, "a string, b string, weight double")).collect()}
+    groups = [{found[f"@{group}{i}"] for i in range(5)} for group in "ab"]
+    assert [len(g) for g in groups] == [1, 1] and groups[0] != groups[1]

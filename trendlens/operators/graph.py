@@ -75,7 +75,7 @@ def coposting_components(raw: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(F.col("node").alias("username"), "component", "component_size")
 
 
-def reply_thread_depth(raw: DataFrame, max_iterations: int = 64) -> DataFrame:
+def reply_thread_depth(raw: DataFrame) -> DataFrame:
     """Depth and root of every post in its reply thread, by pointer jumping.
 
     A post without parent has depth 0 and is its own root; a post whose parent is not in
@@ -98,7 +98,7 @@ def reply_thread_depth(raw: DataFrame, max_iterations: int = 64) -> DataFrame:
         F.lit(1).alias("dist"),
     )
     state = start.checkpoint()
-    for _ in range(max_iterations):
+    while True:
         resolved = state.where(F.col("depth").isNotNull())
         open_ = state.where(F.col("depth").isNull())
         target = state.select(
@@ -130,7 +130,7 @@ def amplification_edges(raw: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).distinct()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iterations: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """Stationary PageRank of a directed graph given as (src, dst) edges.
 
     rank(v) = (1 - d)/N + d × (Σ_{u→v} rank(u)/outdeg(u) + Σ_{u dangling} rank(u)/N).
@@ -149,7 +149,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     has_out = out_deg.select(F.col("src").alias("handle"), F.lit(True).alias("has_out"))
     ranks = nodes.join(has_out, "handle", "left").select(
         "handle", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         contrib = weighted.join(ranks.select(F.col("handle").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("w")).alias("c"))
