@@ -101,7 +101,8 @@ def decode_documents(tokens: DataFrame, model_path: str, id_col: str = "doc_id",
     def decode(batches):
         model = load_model(model_path)
         for batch in slices(batches):
-            decoded = pa.array([model.decode(ids) for ids in batch.column(1).to_pylist()], pa.string())
+            ends, ids = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy()
+            decoded = pa.array([model.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:], strict=False)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], ["id", "tokens", "decoded"])
 
     schema = T.StructType([*source.schema.fields, T.StructField("decoded", T.StringType(), False)])
