@@ -32,7 +32,8 @@ def test_pieces_round_trip(docs):
     encoded = pieces.encode_documents(docs, PIECES)
     texts = [(str(row["doc_id"]), row["text"] or "") for row in docs.collect()]
     assert _by_row(encoded, "tokens") == sorted((i, model.encode(text)) for i, text in texts)
-    assert _by_row(pieces.decode_documents(encoded, PIECES), "decoded") == sorted((i, model.decode(model.encode(text))) for i, text in texts)
+    at_once = pieces.encode_documents(docs, PIECES, decode=True)
+    assert _by_row(at_once, "decoded") == _by_row(pieces.decode_documents(encoded, PIECES), "decoded") == sorted((i, model.decode(model.encode(text))) for i, text in texts)
 
 
 def test_prefix_counts(docs):

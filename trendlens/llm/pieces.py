@@ -66,15 +66,25 @@ def _word_ids(model_path: str) -> ChunkTable:
     return ChunkTable(encode)
 
 
-def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _decoded(tokens: pa.ListArray, model_path: str) -> pa.Array:
+    """The text of each list of ids."""
+    model = load_model(model_path)
+    ends, ids = tokens.offsets.to_numpy(), tokens.values.to_numpy()
+    return pa.array([model.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:], strict=False)], pa.string())
+
+
+def encode_documents(
+    docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
     """The token ids of every whole text: `id_col` and `tokens` array<int>.
 
     No begin, end or sampled tokens. An empty or null text has no tokens; repeated rows stay.
-    `model_path` must be readable on every worker.
+    `model_path` must be readable on every worker. With `decode`, a column `decoded` has the text that
+    the ids give again, worked out in the same Python workers.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
-    def encode(batches):
+    def run(batches):
         for batch in slices(batches):
             texts = texts_of(batch.column(1))
             if splits_at_markers(model_path):
@@ -84,10 +94,14 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
                 parts = [np.array(load_model(model_path).encode(text), "<i4").tobytes() for text in texts]
             ends = np.cumsum([0, *(len(part) // 4 for part in parts)], dtype="<i4")
             ids = pa.array(np.frombuffer(b"".join(parts), "<i4"))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), ids)], ["id", "tokens"])
+            tokens = pa.ListArray.from_arrays(pa.array(ends), ids)
+            columns = [batch.column(0), tokens, *([_decoded(tokens, model_path)] if decode else [])]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     schema = T.StructType([source.schema["id"], T.StructField("tokens", T.ArrayType(T.IntegerType(), False), False)])
-    return source.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
+    if decode:
+        schema = schema.add("decoded", T.StringType(), False)
+    return source.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def decode_documents(tokens: DataFrame, model_path: str, id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
@@ -99,11 +113,8 @@ def decode_documents(tokens: DataFrame, model_path: str, id_col: str = "doc_id",
     source = tokens.select(F.col(id_col).alias("id"), F.coalesce(F.col(tokens_col), no_tokens).alias("tokens"))
 
     def decode(batches):
-        model = load_model(model_path)
         for batch in slices(batches):
-            ends, ids = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy()
-            decoded = pa.array([model.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:], strict=False)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], ["id", "tokens", "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(batch.column(1), model_path)], ["id", "tokens", "decoded"])
 
     schema = T.StructType([*source.schema.fields, T.StructField("decoded", T.StringType(), False)])
     return source.mapInArrow(decode, schema).withColumnRenamed("id", id_col)

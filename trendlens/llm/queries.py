@@ -43,7 +43,7 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     model = _tokenizer("piece_bpe_32k.model")
-    decoded = pieces.decode_documents(pieces.encode_documents(_table(spark, tables_dir, "documents"), model), model)
+    decoded = pieces.encode_documents(_table(spark, tables_dir, "documents"), model, decode=True)
     return decoded.select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
