@@ -81,3 +81,17 @@ def test_two_groups_joined_by_one_mention_stay_two_communities(spark):
     found = {r.node: r.community for r in models.label_propagation_communities(spark.createDataFrame(edges, "a string, b string, weight double")).collect()}
     groups = [{found[f"@{group}{i}"] for i in range(5)} for group in "ab"]
     assert [len(g) for g in groups] == [1, 1] and groups[0] != groups[1]
+
+
+def test_group_activity_counts_texts_that_members_share(spark):
+    # Made-up posts for the test: ann and bob copy each other, ann repeats a text of her own, cat is alone.
+    rows = [("t", "Ann", "Go  now", 1, None), ("t", "bob", "go now", 2, 1), ("t", "ann", "mine", 0, 0), ("t", "ann", "mine", 0, 0),
+            ("t", "bob", None, 0, 0), ("t", "ann", None, 0, 0), ("t", "cat", "go now", 9, 9), ("t", None, "go now", 9, 9), ("u", "bob", "go now", 3, 3)]
+    raw = spark.createDataFrame(rows, "sourcehashtag string, username string, content string, likeCount long, retweetCount long").withColumn(
+        "date", F.lit("2019-02-10 10:00:00"))
+    members = spark.createDataFrame([("ann", "ann"), ("bob", "ann")], "handle string, community string")
+    report = {r.sourcehashtag: r for r in models.group_activity(raw, members).collect()}
+    t, u = report["t"], report["u"]
+    assert (t.community, t.accounts, t.posts, t.copied_posts, t.likes, t.retweets, t.percentage) == ("ann", 2, 6, 2, 3, 1, 75.0)
+    assert (u.accounts, u.posts, u.copied_posts, u.percentage) == (1, 1, 0, 100.0)
+    assert t.first_post == t.last_post is not None

@@ -8,9 +8,11 @@ import re
 import pytest
 
 from conftest import sf_dir
+from trendlens.operators import metrics as m
 from trendlens.plans import (
     activity, archive, audience, batches, cleaning, duplicates, graph, hashtags, metrics, models, similarity,
 )
+from trendlens.plans.common import clean
 
 MODULES = [activity, archive, audience, batches, cleaning, duplicates, graph, hashtags, metrics, models, similarity]
 
@@ -23,9 +25,9 @@ GLOBAL_WINDOW = re.compile(r"windowspecdefinition\([^,()]+ (?:ASC|DESC)")
 
 
 def _jobs():
-    for m in MODULES:
-        for name, fn in inspect.getmembers(m, inspect.isfunction):
-            if fn.__module__ == m.__name__ and not name.startswith("_") and \
+    for module in MODULES:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and not name.startswith("_") and \
                     list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]:
                 yield pytest.param(fn, id=name)
 
@@ -47,3 +49,12 @@ def test_global_window_is_detected(spark):
 
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
     assert GLOBAL_WINDOW.search(df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_trend_comparison_computes_the_metrics_once(spark):
+    def scans(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("FileScan parquet")
+
+    folder = sf_dir("sf0.001")
+    parts = scans(m.trend_metrics(clean(spark, folder))) + scans(audience.audience_overlap_report(spark, folder))
+    assert scans(audience.trend_comparison(spark, folder)) <= parts + 1

@@ -1,5 +1,6 @@
 """Readers, writers and jobs checked by round trips and by recomputation."""
 
+import csv
 import json
 import os
 import tempfile
@@ -8,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from oracle import rows_of_spark
 from trendlens.functions import hashtag_list, parse_post_date
 from trendlens.operators import metrics
 from trendlens.operators.clean import clean_posts
+from trendlens.operators.duplicates import duplicate_posters, duplicate_texts
 from trendlens.plans import archive, audience, batches
 from trendlens.plans import metrics as pm
+from trendlens.plans.reports import run_results_from_dumps, stacked_results
 from trendlens.schema import COLLECTED_NAMES, RAW_NAMES
 from trendlens.sources import tables
 from trendlens.sources.posts import load_trends, read_posts
@@ -79,18 +83,50 @@ def test_export_reads_back(spark):
     assert set(json.loads(sample)) <= set(COLLECTED_NAMES)
 
 
-def test_metrics_job_from_json_dumps(spark):
+def test_whole_job_gives_the_same_tables_from_every_kind_of_dump(spark):
     folder = tempfile.mkdtemp(prefix="dumps-")
     raw = tables.post_dumps(spark, sf_dir("sf0.001"))
-    manifest = []
+    lines, arrays, csvs = [], [], []
     for (trend,) in raw.select("sourcehashtag").distinct().collect():
-        path = os.path.join(folder, trend)
-        raw.where(F.col("sourcehashtag") == trend).drop("sourcehashtag").write.json(path)
-        manifest.append((path, trend))
-    out = pm.run_trend_metrics_from_dumps(spark, manifest, os.path.join(folder, "results"))
-    want = metrics.trend_metrics(clean_posts(raw))
-    rows = lambda df: sorted((r[0], r[1], None if r[2] is None else round(r[2], 3)) for r in df.collect())
-    assert rows(out) == rows(want)
+        posts = raw.where(F.col("sourcehashtag") == trend).drop("sourcehashtag").withColumnRenamed("unnamed_0", "Unnamed: 0")
+        records = [json.loads(r) for r in posts.toJSON().collect()]
+        lines.append((_write(folder, f"{trend}.jsonl", "\n".join(map(json.dumps, records))), trend))
+        arrays.append((_write(folder, f"{trend}.json", json.dumps(records)), trend))
+        path = os.path.join(folder, f"{trend}.csv")
+        with open(path, "w", newline="") as f:
+            writer = csv.DictWriter(f, ["" if c == "Unnamed: 0" else c for c in reversed(posts.columns)])
+            writer.writeheader()
+            writer.writerows({"" if k == "Unnamed: 0" else k: v for k, v in r.items()} for r in records)
+        csvs.append((path, trend))
+    posts = clean_posts(raw)
+    want = {"trend_metrics": metrics.trend_metrics(posts), "duplicate_texts": duplicate_texts(posts), "duplicate_posters": duplicate_posters(posts)}
+    want = rows_of_spark(stacked_results(want), 3)
+    assert rows_of_spark(stacked_results(run_results_from_dumps(spark, lines, f"{folder}/out")), 3) == want
+    assert rows_of_spark(stacked_results(run_results_from_dumps(spark, arrays, f"{folder}/out", multi_line=True)), 3) == want
+    assert rows_of_spark(stacked_results(run_results_from_dumps(spark, csvs, f"{folder}/out", csv=True)), 3) == want
+
+
+def test_csv_keeps_texts_whole(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    texts = ["a\r\nb\rc\nd", ' "quoted", \\', "nan", "null", "\ttab ", "\\", '"', "👍"]
+    path = os.path.join(folder, "a.csv")
+    with open(path, "w", newline="") as f:
+        writer = csv.writer(f, lineterminator="\n")
+        writer.writerow(["content", "", "id", "likeCount"])
+        writer.writerows([text, i, i, "3.0"] for i, text in enumerate(texts))
+        writer.writerow(["", "x", "99", ""])
+    got = sorted(load_trends(spark, [(path, "007")], csv=True).select("id", "unnamed_0", "content", "likeCount", "sourcehashtag").collect())
+    assert [tuple(r) for r in got] == [(i, i, text, 3, "007") for i, text in enumerate(texts)] + [(99, None, None, None, "007")]
+
+
+def test_campaigns_get_a_folder_each(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="campaigns-"), "out")
+    raw, manifest = (read(spark, sf_dir("sf0.001")) for read in (tables.post_dumps, tables.trend_manifest))
+    exported = archive.run_campaign_export(spark, raw, manifest, folder)
+    assert len([name for name in os.listdir(folder) if name.startswith("search_trend=")]) == manifest.count()
+    assert exported.count() == spark.read.schema("id long").json(folder).count() > 0
+    first = next(r for r in spark.read.text(folder).toLocalIterator() if r[0])
+    assert set(json.loads(first[0])) == set(COLLECTED_NAMES)
 
 
 def test_publish_replaces_tables(spark):

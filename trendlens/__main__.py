@@ -2,6 +2,10 @@
 
     python -m trendlens list
     python -m trendlens trend_metrics_report /data/archive --output /data/results/trend_metrics
+    python -m trendlens results /data/dumps.csv --output /data/results --format json
+
+`results` runs the whole job from dumps: its second argument is a CSV file with the columns path and
+trend, one dump per line.
 
 Runs with whatever master and settings `spark-submit` or the environment provides.
 """
@@ -15,6 +19,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from trendlens.plans.reports import run_results_from_dumps
+
 PLAN_MODULES = [
     "activity", "archive", "audience", "batches", "cleaning", "duplicates", "graph", "hashtags",
     "metrics", "models", "similarity", "streaming",
@@ -41,11 +47,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder holding the archive tables")
     parser.add_argument("--output", help="write the result here as Parquet (overwrite)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
+    parser.add_argument("--format", choices=["jsonl", "json", "csv"], default="jsonl", help="dumps of 'results': JSON Lines, JSON arrays or CSV")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.job == "list":
         print("\n".join(sorted(jobs)))
         return 0
+    if args.job == "results" and args.tables_dir and args.output:
+        spark = SparkSession.builder.appName("trendlens-results").getOrCreate()
+        dumps = spark.read.schema("path string, trend string").option("header", True).csv(args.tables_dir).collect()
+        run_results_from_dumps(spark, [tuple(d) for d in dumps], args.output, args.format == "json", args.format == "csv")
+        return 0
     if args.job not in jobs or not args.tables_dir:
         parser.error(f"unknown job or missing tables_dir; try: {sys.argv[0]} list")
     spark = SparkSession.builder.appName(f"trendlens-{args.job}").getOrCreate()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlens.functions import client_name, link_domains, mentioned_handles
+from trendlens.functions import client_name, link_domains, mentioned_handles, normalize_text, tokenize
 
 TREND = "sourcehashtag"
 
@@ -222,3 +222,23 @@ def account_activity_profile(posts: DataFrame, posters: DataFrame) -> DataFrame:
         F.coalesce("shared_text_posts", F.lit(0)).cast("bigint").alias("shared_text_posts"),
         "retweet_heavy_posts", "first_post", "last_post", "likes", "retweets",
     )
+
+
+def distinctive_words(raw: DataFrame, k: int = 20) -> DataFrame:
+    """Per trend, the words whose share of posts exceeds that in all other trends the most.
+
+    A word counts once per post; tags, mentions and links are no words. Columns: sourcehashtag, rank,
+    word, posts, share, other_share.
+    """
+    posts = raw.select(TREND, tokenize(normalize_text("content")).alias("tokens")).where(F.col("tokens").isNotNull())
+    totals = posts.groupBy(TREND).agg(F.count(F.lit(1)).alias("in_trend"))
+    words = posts.select(TREND, F.explode(F.array_distinct("tokens")).alias("word")).where(~F.col("word").rlike("^($|#|@|https?://)"))
+    counts = words.groupBy(TREND, "word").agg(F.count(F.lit(1)).alias("posts"))
+    # one row per trend in each of these windows
+    everywhere = counts.withColumn("everywhere", F.sum("posts").over(Window.partitionBy("word"))).join(totals, TREND)
+    others = totals.agg(F.sum("in_trend")).scalar() - F.col("in_trend")
+    shares = everywhere.select(
+        TREND, "word", "posts", (F.col("posts") / F.col("in_trend")).alias("share"),
+        F.coalesce(F.try_divide(F.col("everywhere") - F.col("posts"), others), F.lit(0.0)).alias("other_share"))
+    return top_k(shares, [F.desc(F.col("share") - F.col("other_share")), F.asc("word")], k).select(
+        TREND, "rank", "word", "posts", "share", "other_share")

@@ -8,11 +8,13 @@ combining instead of a window over each post's rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions import list_text, millis_to_text, millis_to_timestamp
-from trendlens.schema import RAW_NAMES
+from trendlens.schema import COUNT_COLUMNS, RAW_NAMES
 
 _LONG_MAX = 9223372036854775807
 
@@ -27,13 +29,13 @@ def _digits(c: str) -> Column:
     return F.col(c).cast("string")
 
 
-def normalize_batches(batches: DataFrame, manifest: DataFrame, keep_batch_file: bool = False) -> DataFrame:
+def normalize_batches(batches: DataFrame, manifest: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Convert collector rows to the 30 raw archive columns, so both dialects clean alike.
 
     The trend label is the manifest label equal, ignoring case, to the batch's trend
     segment (NULL if none). Dates become UTC wall-clock text, hashtag arrays list text,
-    ids decimal text; nested values are kept as JSON text. With `keep_batch_file` the
-    batch file name is kept as a last column.
+    ids decimal text; nested values are kept as JSON text. Columns named in `extra` are kept
+    at the end.
     """
     labels = manifest.groupBy(F.lower("sourcehashtag").alias("_key")).agg(
         F.min("sourcehashtag").alias("_label"))
@@ -55,7 +57,6 @@ def normalize_batches(batches: DataFrame, manifest: DataFrame, keep_batch_file:
         "viewCount": _digits("viewCount"),
         "sourcehashtag": F.col("_label"),
     }
-    extra = ["batch_file"] if keep_batch_file else []
     return joined.select(*[exprs.get(n, F.col(n)).alias(n) for n in RAW_NAMES], *extra)
 
 
@@ -142,3 +143,23 @@ def new_account_share(batches: DataFrame, max_age_days: int = 30) -> DataFrame:
     out = flagged.groupBy("trend").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if("new").alias("new_account_posts"))
     return out.withColumn("percentage", F.col("new_account_posts") * 100.0 / F.col("posts"))
+
+
+def merge_archives(raw: DataFrame, batches: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Dumped and collected posts in one table, one row per trend and post id.
+
+    The 30 raw columns come from a dumped row where there is one, else from the latest fetch; the
+    engagement counts are the highest seen. dump_rows, batch_rows and last_fetched_at tell where a post
+    was found. Posts without an id are left out.
+    """
+    dumped = raw.select(*RAW_NAMES, F.lit(None).cast("timestamp").alias("fetched_at"))
+    collected = normalize_batches(batches, manifest, extra=("fetched_at",))
+    rows = dumped.withColumn("dumped", F.lit(True)).union(collected.withColumn("dumped", F.lit(False))).where(F.col("id").isNotNull())
+    others = [n for n in RAW_NAMES if n not in ("sourcehashtag", "id", *COUNT_COLUMNS)]
+    merged = rows.groupBy("sourcehashtag", "id").agg(
+        F.max_by(F.struct(*others), F.struct("dumped", "fetched_at", F.xxhash64(*others))).alias("post"),
+        *[F.max(c).alias(c) for c in COUNT_COLUMNS],
+        F.count_if("dumped").alias("dump_rows"),
+        F.count_if(~F.col("dumped")).alias("batch_rows"),
+        F.max("fetched_at").alias("last_fetched_at"))
+    return merged.select("*", "post.*").select(*RAW_NAMES, "dump_rows", "batch_rows", "last_fetched_at")

@@ -214,3 +214,20 @@ def coordinated_pairs(posts: DataFrame, min_shared: int = 3, account_col: str =
         members.withColumnRenamed("acct", "other"), [TREND, "other", "content"], "left_semi"
     ).groupBy(TREND, "u1", "u2").agg(F.count(F.lit(1)).alias("shared_texts"))
     return shared.where(F.col("shared_texts") >= min_shared)
+
+
+def copy_text_starters(posts: DataFrame) -> DataFrame:
+    """Per trend, the accounts that first posted a text which others posted too.
+
+    The starter has the earliest dated post, the smallest username among equal dates; a text without a
+    dated post has none. Columns: sourcehashtag, username, texts_started, copiers (other accounts,
+    summed over these texts).
+    """
+    named = posts.where(F.col("content").isNotNull() & F.col("username").isNotNull())
+    authors = named.groupBy(TREND, "content", "username").agg(F.min("date").alias("date"))
+    texts = authors.groupBy(TREND, "content").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when(F.col("date").isNotNull(), F.struct("date", "username"))).alias("first"))
+    started = texts.where((F.col("n") >= 2) & F.col("first").isNotNull())
+    return started.groupBy(TREND, F.col("first.username").alias("username")).agg(
+        F.count(F.lit(1)).alias("texts_started"), F.sum(F.col("n") - 1).alias("copiers"))

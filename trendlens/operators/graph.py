@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.functions import last_path_segment, mentioned_handles, normalize_text
+from trendlens.functions import last_path_segment, mentioned_handles, normalize_text, parse_post_date
 from trendlens.session import ensure_checkpoint_dir
 
 TREND = "sourcehashtag"
@@ -164,3 +164,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Dat
         if change < tol:
             break
     return ranks.select("handle", "rank")
+
+
+def interaction_edges(raw: DataFrame) -> DataFrame:
+    """Who mentions, answers and quotes whom, between lower-cased handles.
+
+    Columns: source, target, kind (mention, reply or quote), posts (distinct ids), first_post, last_post.
+    Posts without an id or username are left out, and so are handles that point to themselves.
+    """
+    replied = F.lower(F.regexp_extract("inReplyToUser", r"([^/]*)\z", 1))
+    quoted = F.lower(F.regexp_extract("quotedTweet", "([^/]*)/status/", 1))
+    targets = F.concat(
+        F.transform(F.coalesce(mentioned_handles("content"), F.array().cast("array<string>")), lambda h: F.struct(h.alias("target"), F.lit("mention").alias("kind"))),
+        F.array(F.struct(replied.alias("target"), F.lit("reply").alias("kind")), F.struct(quoted.alias("target"), F.lit("quote").alias("kind"))))
+    links = raw.where(F.col("id").isNotNull() & F.col("username").isNotNull()).select(
+        "id", F.lower("username").alias("source"), parse_post_date("date").alias("date"), F.explode(targets).alias("t"))
+    valid = links.select("id", "source", "date", "t.*").where((F.col("target") != "") & (F.col("target") != F.col("source")))
+    per_post = valid.groupBy("source", "target", "kind", "id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    return per_post.groupBy("source", "target", "kind").agg(
+        F.count(F.lit(1)).alias("posts"), F.min("first").alias("first_post"), F.max("last").alias("last_post"))

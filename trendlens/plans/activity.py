@@ -85,6 +85,11 @@ def synchronized_copy_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return d.synchronized_copies(clean(spark, tables_dir))
 
 
+def trend_distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trend, the twenty words that set its posts apart from all other trends."""
+    return act.distinctive_words(raw_posts(spark, tables_dir))
+
+
 ACCOUNT_ACTIVITY_PROFILE_SQL = f"""WITH {SQL_CLEAN_POSTS_CTE},
 shared AS (SELECT sourcehashtag, content FROM clean WHERE content IS NOT NULL
            GROUP BY sourcehashtag, content HAVING count(DISTINCT username) >= 2),
@@ -213,3 +218,15 @@ SELECT peak.sourcehashtag, peak.content, peak.m::BIGINT AS max_accounts_60s,
   min(c.date) AS first_post, count(DISTINCT c.username)::BIGINT AS accounts
 FROM peak JOIN c USING (sourcehashtag, content)
 WHERE peak.m >= 3 GROUP BY peak.sourcehashtag, peak.content, peak.m"""
+
+TREND_DISTINCTIVE_WORDS_SQL = f"""WITH {SQL_CLEAN_POSTS_CTE},
+p AS (SELECT sourcehashtag, list_distinct(string_split_regex(content, '[ \\t\\n\\r\\f\\v]')) AS words FROM clean WHERE content IS NOT NULL),
+t AS (SELECT sourcehashtag, count(*) AS n FROM p GROUP BY sourcehashtag),
+c AS (SELECT sourcehashtag, word, count(*) AS posts FROM (SELECT sourcehashtag, unnest(words) AS word FROM p)
+      WHERE NOT regexp_matches(word, '^(#|@|https?://)') AND word <> '' GROUP BY sourcehashtag, word),
+s AS (SELECT sourcehashtag, word, posts, posts / n AS share,
+        coalesce((sum(posts) OVER (PARTITION BY word) - posts) / nullif((SELECT sum(n) FROM t) - n, 0), 0) AS other_share
+      FROM c JOIN t USING (sourcehashtag))
+SELECT * FROM (
+  SELECT sourcehashtag, row_number() OVER (PARTITION BY sourcehashtag ORDER BY share - other_share DESC, word) AS rank,
+    word, posts, share, other_share FROM s) WHERE rank <= 20"""

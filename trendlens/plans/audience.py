@@ -40,21 +40,16 @@ def trend_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listed pair's metrics side by side, plus the pair's audience overlap.
 
     Metrics come from the whole metrics table (the posting gap is never recomputed on the
-    two trends alone); pairs are joined to it per side.
+    two trends alone), which is worked out once and joined to both sides of the pairs.
     """
     posts = clean(spark, tables_dir)
     pairs = tables.trend_pairs(spark, tables_dir).select("trend_a", "trend_b").distinct()
-    metrics = m.trend_metrics(posts).withColumn("value", F.col("value").cast("double"))
-    ma = metrics.select(F.col("sourcehashtag").alias("trend_a"), "metric", F.col("value").alias("value_a"))
-    mb = metrics.select(F.col("sourcehashtag").alias("trend_b"), "metric", F.col("value").alias("value_b"))
-    side_a = pairs.join(ma, "trend_a").select("trend_a", "trend_b", "metric")
-    side_b = pairs.join(mb, "trend_b").select("trend_a", "trend_b", "metric")
-    names = side_a.unionByName(side_b).distinct()
-    rows = (
-        names.join(ma, ["trend_a", "metric"], "left")
-        .join(mb, ["trend_b", "metric"], "left")
-        .select("trend_a", "trend_b", "metric", "value_a", "value_b")
-    )
+    sides = pairs.select("trend_a", "trend_b", F.explode(F.array(
+        F.struct(F.col("trend_a").alias("sourcehashtag"), F.lit("a").alias("side")),
+        F.struct(F.col("trend_b").alias("sourcehashtag"), F.lit("b").alias("side")))).alias("s")).select("trend_a", "trend_b", "s.*")
+    value = F.col("value").cast("double")
+    rows = m.trend_metrics(posts).join(sides, "sourcehashtag").groupBy("trend_a", "trend_b", "metric").agg(
+        F.max(F.when(F.col("side") == "a", value)).alias("value_a"), F.max(F.when(F.col("side") == "b", value)).alias("value_b"))
     overlap = a.overlap_report(posts, pairs).select(
         "trend_a", "trend_b", F.lit("common_users_percentage").alias("metric"),
         F.col("union_percentage").alias("value_a"), F.col("union_percentage").alias("value_b"))

@@ -10,8 +10,9 @@ from pyspark.sql.utils import AnalysisException
 
 from trendlens.operators import batches as b
 from trendlens.plans.common import work_dir
-from trendlens.schema import RAW_SCHEMA
+from trendlens.schema import COUNT_COLUMNS, RAW_SCHEMA
 from trendlens.sources import tables
+from trendlens.sources.sinks import write_results
 
 
 def collector_batch_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def ingest_batch_files(
     files = arrived.join(chosen, "batch_file", "left_semi")
     count = chosen.count()
     if count:
-        rows = b.normalize_batches(files, manifest, keep_batch_file=True)
+        rows = b.normalize_batches(files, manifest, extra=["batch_file"])
         rows.write.mode("overwrite").parquet(f"{table_path}/posts/run={run}")
     spark.createDataFrame([(run,)], "run int").write.mode("append").parquet(f"{table_path}/_commits")
     return count
@@ -149,17 +150,26 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return posts.join(commits, "run", "left_semi").drop("run")
 
 
-def restartable_batch_ingest(spark: SparkSession, tables_dir: str, files_per_run: int = 1000) -> DataFrame:
-    """Ingest every batch file into a fresh raw posts table, run after run, until none is
-    pending; returns the rows ingested per file."""
+def restartable_batch_ingest(spark: SparkSession, tables_dir: str, files_per_run: int | None = None) -> DataFrame:
+    """Ingest every batch file into a fresh raw posts table, all pending files in one run unless
+    `files_per_run` is given; returns the rows ingested per file."""
     table = work_dir(spark, "raw_posts_ingest")
     arrived = tables.scrape_batches(spark, tables_dir)
     manifest = tables.trend_manifest(spark, tables_dir)
-    while ingest_batch_files(spark, arrived, manifest, table, files_per_run) > 0:
+    while ingest_batch_files(spark, arrived, manifest, table, files_per_run) and files_per_run is not None:
         pass
     return read_ingested(spark, table).groupBy("batch_file").agg(F.count(F.lit(1)).alias("rows_ingested"))
 
 
+def unified_post_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the dumps and the collector's batches into one stored post table, ready for cleaning;
+    returns where each post was found and its highest counts."""
+    merged = b.merge_archives(
+        tables.post_dumps(spark, tables_dir), tables.scrape_batches(spark, tables_dir), tables.trend_manifest(spark, tables_dir))
+    path = write_results({"posts": merged}, work_dir(spark, "unified_archive"))["posts"]
+    return spark.read.parquet(path).select("sourcehashtag", "id", "dump_rows", "batch_rows", *COUNT_COLUMNS, "last_fetched_at")
+
+
 ENGAGEMENT_GROWTH_SQL = """WITH f AS (
   SELECT id, fetched_at AS t, max(likeCount) AS l, max(retweetCount) AS r
   FROM scrape_batches GROUP BY id, fetched_at),
@@ -206,3 +216,13 @@ WHERE rn = 1"""
 
 RESTARTABLE_BATCH_INGEST_SQL = """SELECT batch_file, count(*)::BIGINT AS rows_ingested
 FROM scrape_batches GROUP BY batch_file"""
+
+UNIFIED_POST_ARCHIVE_SQL = """WITH r AS (
+  SELECT sourcehashtag, id, likeCount, quoteCount, replyCount, retweetCount, NULL::TIMESTAMP AS fetched_at, 1 AS dumped FROM post_dumps
+  UNION ALL
+  SELECT m.label, id, likeCount, quoteCount, replyCount, retweetCount, fetched_at, 0
+  FROM scrape_batches LEFT JOIN (SELECT lower(sourcehashtag) AS key, min(sourcehashtag) AS label FROM trend_manifest GROUP BY 1) m
+    ON m.key = lower(string_split(batch_file, '/')[2]))
+SELECT sourcehashtag, id, sum(dumped)::BIGINT AS dump_rows, sum(1 - dumped)::BIGINT AS batch_rows, max(likeCount) AS likeCount,
+  max(quoteCount) AS quoteCount, max(replyCount) AS replyCount, max(retweetCount) AS retweetCount, max(fetched_at) AS last_fetched_at
+FROM r WHERE id IS NOT NULL GROUP BY sourcehashtag, id"""

@@ -7,24 +7,10 @@ from pyspark.sql import functions as F
 
 from trendlens.functions import normalize_text
 from trendlens.operators import duplicates as d
-from trendlens.operators.clean import clean_posts
 from trendlens.plans.common import SQL_CLEAN_POSTS_CTE, SQL_NORMALIZE_CONTENT, clean, raw_posts, work_dir
 from trendlens.sources.sinks import write_results
 
 
-def run_duplicate_reports(spark: SparkSession, raw: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Overwrite the duplicated-texts and duplicate-posters tables under `output_dir`.
-
-    Returns both tables read back. The shared-text table is sorted by author count
-    descending, as the archive's report lists it.
-    """
-    posts = clean_posts(raw)
-    texts = d.duplicate_texts(posts).orderBy(F.desc("count"))
-    posters = d.duplicate_posters(posts)
-    paths = write_results({"duplicate_texts": texts, "duplicate_posters": posters}, output_dir)
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
-
-
 def duplicate_texts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts posted by two or more usernames within one trend, written and read back."""
     out = work_dir(spark, "duplicate_texts")
@@ -57,6 +43,11 @@ def coordinated_account_pairs(spark: SparkSession, tables_dir: str) -> DataFrame
     return d.coordinated_pairs(clean(spark, tables_dir), min_shared=3)
 
 
+def copy_text_starters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trend, the accounts that first posted the texts others then copied."""
+    return d.copy_text_starters(clean(spark, tables_dir))
+
+
 _SQL_SHARED = f"""WITH {SQL_CLEAN_POSTS_CTE},
 shared AS (
   SELECT sourcehashtag, content, count(DISTINCT username)::BIGINT AS count
@@ -88,3 +79,11 @@ m AS (SELECT DISTINCT sourcehashtag, content, username FROM clean
 SELECT a.sourcehashtag, a.username AS u1, b.username AS u2, count(*)::BIGINT AS shared_texts
 FROM m a JOIN m b ON a.sourcehashtag = b.sourcehashtag AND a.content = b.content AND a.username < b.username
 GROUP BY a.sourcehashtag, a.username, b.username HAVING count(*) >= 3"""
+
+COPY_TEXT_STARTERS_SQL = f"""WITH {SQL_CLEAN_POSTS_CTE},
+a AS (SELECT sourcehashtag, content, username, min(date) AS first FROM clean
+      WHERE content IS NOT NULL AND username IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, count(*) OVER (PARTITION BY sourcehashtag, content) AS n,
+        row_number() OVER (PARTITION BY sourcehashtag, content ORDER BY first NULLS LAST, username) AS place FROM a)
+SELECT sourcehashtag, username, count(*)::BIGINT AS texts_started, sum(n - 1)::BIGINT AS copiers
+FROM r WHERE place = 1 AND n >= 2 AND first IS NOT NULL GROUP BY sourcehashtag, username"""

@@ -1,12 +1,14 @@
-"""Network jobs over an archive folder: co-posting components, reply threads and
-amplification rank."""
+"""Network jobs over an archive folder: co-posting components, reply threads,
+amplification rank and the interaction graph."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlens.operators import graph as g
-from trendlens.plans.common import raw_posts
+from trendlens.plans.common import SQL_PARSE_DATE, raw_posts, work_dir
+from trendlens.sources.sinks import write_results
 
 
 def coposting_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,3 +24,32 @@ def reply_thread_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def amplification_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of handles over the mention and reply network."""
     return g.pagerank(g.amplification_edges(raw_posts(spark, tables_dir)))
+
+
+def run_graph_export(spark: SparkSession, raw: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Overwrite the `edges` and `nodes` tables of the interaction graph; returns both read back.
+
+    The node table has each handle of the edges once, also those that never posted.
+    """
+    edges = spark.read.parquet(write_results({"edges": g.interaction_edges(raw)}, output_dir)["edges"])
+    handles = edges.select(F.explode(F.array("source", "target")).alias("handle")).distinct()
+    return {"edges": edges, "nodes": spark.read.parquet(write_results({"nodes": handles}, output_dir)["nodes"])}
+
+
+def account_graph_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions, replies and quotes between accounts as typed edges, written with their nodes for a
+    graph database."""
+    return run_graph_export(spark, raw_posts(spark, tables_dir), work_dir(spark, "account_graph"))["edges"]
+
+
+ACCOUNT_GRAPH_EXPORT_SQL = rf"""WITH p AS (
+  SELECT id, lower(username) AS source, {SQL_PARSE_DATE} AS d, content, inReplyToUser, quotedTweet
+  FROM post_dumps WHERE id IS NOT NULL AND username IS NOT NULL),
+e AS (
+  SELECT id, source, d, 'mention' AS kind,
+    lower(unnest(regexp_extract_all(content, '(?:^|[^\pL\p{{Nd}}_])@([A-Za-z0-9_]+)', 1))) AS target FROM p
+  UNION ALL SELECT id, source, d, 'reply', lower(string_split(inReplyToUser, '/')[-1]) FROM p
+  UNION ALL SELECT id, source, d, 'quote', lower(string_split(string_split(quotedTweet, '/status/')[1], '/')[-1])
+    FROM p WHERE contains(quotedTweet, '/status/'))
+SELECT source, target, kind, count(DISTINCT id)::BIGINT AS posts, min(d) AS first_post, max(d) AS last_post
+FROM e WHERE target <> '' AND target <> source GROUP BY source, target, kind"""
