@@ -9,7 +9,9 @@ text.
 
 Texts that agree in a whole band of coordinates meet in a bucket. A bucket links its members to two of
 them, the one with most company in all its buckets and an arbitrary one, never all to all. Every link
-is checked with exact similarities; connected documents form a class.
+is checked with exact similarities; connected documents form a class. Where a bucket then still holds
+several classes, its members are compared with a few of those outside its largest class too, so that a
+text which resembles only some of a group finds them. The links of a bucket grow with its members only.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: Coordinates per band and bands. At a similarity of 0.8, one text pair in 9,000 meets in no band.
 BAND_ROWS, BANDS = 6, 30
+#: Members outside a bucket's largest class that the others are compared with.
+OUTSIDERS = 4
 
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -120,21 +124,42 @@ def _with_units(docs: DataFrame, compute, column: str) -> DataFrame:
     return hashed.mapInArrow(run, f"id {id_type}, content binary, numbers array<bigint>").withColumnRenamed("numbers", column)
 
 
-def _candidate_links(sketches: DataFrame) -> DataFrame:
-    """(a, b) pairs of different contents that share a bucket, two per member at most."""
+def _shared_buckets(sketches: DataFrame) -> DataFrame:
+    """Each `bucket` of two or more contents with its members: `content` and `n`, the bucket's size."""
     spark = sketches.sparkSession
     contents = sketches.groupBy("content").agg(F.first("bands").alias("bands"))
     entries = contents.select("content", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     path = work_dir(spark, "near-duplicate-buckets")
     entries.join(shared, "bucket").write.parquet(path)
-    members = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _pairs(left: Column, right: Column) -> list[Column]:
+    """Both contents of a link in order."""
+    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
+
+
+def _first_links(members: DataFrame) -> DataFrame:
+    """(a, b) pairs of different contents that share a bucket, two per member at most."""
     company = members.groupBy("content").agg(F.sum("n").alias("company"))
     hubs = members.join(company, "content").groupBy("bucket").agg(
         F.max_by("content", F.struct("company", "content")).alias("central"), F.min_by("content", F.xxhash64("bucket", "content")).alias("other")
     )
     links = members.join(hubs, "bucket").select("content", F.explode(F.array("central", "other")).alias("hub"))
-    return links.where(F.col("content") != F.col("hub")).select(F.least("content", "hub").alias("a"), F.greatest("content", "hub").alias("b")).distinct()
+    return links.where(F.col("content") != F.col("hub")).select(*_pairs(F.col("content"), F.col("hub"))).distinct()
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(a, b) pairs that share a bucket but no group, one of them a chosen member outside the largest group."""
+    placed = members.join(groups, "content", "left").select("bucket", "content", F.coalesce("component", "content").alias("component"))
+    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    split = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).where(F.col("groups") > 1)
+    apart = placed.join(split, "bucket").where(F.col("component") != F.col("largest"))
+    member = F.struct(F.col("content").alias("outsider"), F.col("component").alias("own"))
+    chosen = [F.min_by(member, F.xxhash64("bucket", "content", F.lit(i))) for i in range(OUTSIDERS)]
+    outside = apart.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("chosen")).select("bucket", F.inline("chosen"))
+    return placed.join(outside, "bucket").where(F.col("component") != F.col("own")).select(*_pairs(F.col("content"), F.col("outsider"))).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -149,18 +174,25 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     _with_units(source, band_hashes, "bands").write.parquet(path)
     sketches = spark.read.parquet(path)
 
-    links = _candidate_links(sketches.select("content", "bands")).checkpoint()
+    members = _shared_buckets(sketches.select("content", "bands"))
+    links = _first_links(members).checkpoint()
     linked = links.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     holders = sketches.groupBy("content").agg(F.min("id").alias("id")).join(linked, "content").select("id").distinct()
     units = _with_units(source.join(holders, "id", "left_semi"), lambda u: u, "units").groupBy("content").agg(F.first("units").alias("units"))
     common = F.size(F.array_intersect("units_a", "units_b"))
-    similar = (
-        links.join(units.select(F.col("content").alias("a"), F.col("units").alias("units_a")), "a")
-        .join(units.select(F.col("content").alias("b"), F.col("units").alias("units_b")), "b")
-        .where(common >= min_similarity * (F.size("units_a") + F.size("units_b") - common))
-        .select("a", "b")
-    )
-    groups = connected_components(similar).withColumnRenamed("node", "content")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(units.select(F.col("content").alias("a"), F.col("units").alias("units_a")), "a")
+            .join(units.select(F.col("content").alias("b"), F.col("units").alias("units_b")), "b")
+            .where(common >= min_similarity * (F.size("units_a") + F.size("units_b") - common))
+            .select("a", "b")
+        )
+
+    groups = connected_components(similar(links)).withColumnRenamed("node", "content").checkpoint()
+    further = similar(_links_between_groups(members, groups).join(links, ["a", "b"], "left_anti"))
+    tree = groups.select(F.col("content").alias("a"), F.col("component").alias("b"))
+    groups = connected_components(tree.union(further)).withColumnRenamed("node", "content")
     per_content = sketches.groupBy("content").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
     grouped = per_content.join(groups, "content", "left").withColumn("component", F.coalesce("component", "content"))
     classes = grouped.groupBy("component").agg(F.min("id").alias("class_id"), F.sum("n").alias("class_size"))
