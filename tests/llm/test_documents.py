@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from trendlens.llm import decontaminate, grades, language, line_templates, near_duplicates, pseudonyms, quality_rules
 
@@ -152,6 +153,19 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicate_classes(table(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_mixed_bucket(spark, monkeypatch):
+    # ten pairs of similar texts, all in one bucket
+    texts = [text for i in range(10) for text in (prose(i, 200), prose(i, 200) + " more")]
+
+    def one_bucket(sketches):
+        return sketches.select("content", F.lit(1).alias("bucket"), F.lit(len(texts)).cast("long").alias("n"))
+
+    monkeypatch.setattr(near_duplicates, "_shared_buckets", one_bucket)
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 8)
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    assert classes == {i: i - i % 2 for i in range(20)}
+
+
 @pytest.mark.parametrize("shared", [0.5, 0.8, 0.95])
 def test_signatures_agree_as_often_as_texts_are_similar(shared):
     import numpy as np

@@ -10,8 +10,8 @@ text.
 Texts that agree in a whole band of coordinates meet in a bucket. A bucket links its members to two of
 them, the one with most company in all its buckets and an arbitrary one, never all to all. Every link
 is checked with exact similarities; connected documents form a class. Where a bucket then still holds
-several classes, its members are compared with a few of those outside its largest class too, so that a
-text which resembles only some of a group finds them. The links of a bucket grow with its members only.
+several classes, all members of different classes are compared too, so that a text which resembles only
+some of a group finds them. That happens in blocks of limited size, which return similar pairs only.
 """
 
 from __future__ import annotations
@@ -30,8 +30,10 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: Coordinates per band and bands. At a similarity of 0.8, one text pair in 9,000 meets in no band.
 BAND_ROWS, BANDS = 6, 30
-#: Members outside a bucket's largest class that the others are compared with.
-OUTSIDERS = 4
+#: Members per block of a large bucket; two blocks are compared at a time.
+BLOCK_MEMBERS = 512
+#: Different shingles that a comparison looks at in one go.
+_SHINGLES_AT_ONCE = 4096
 
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -150,16 +152,48 @@ def _first_links(members: DataFrame) -> DataFrame:
     return links.where(F.col("content") != F.col("hub")).select(*_pairs(F.col("content"), F.col("hub"))).distinct()
 
 
-def _links_between_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """(a, b) pairs that share a bucket but no group, one of them a chosen member outside the largest group."""
-    placed = members.join(groups, "content", "left").select("bucket", "content", F.coalesce("component", "content").alias("component"))
-    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    split = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).where(F.col("groups") > 1)
-    apart = placed.join(split, "bucket").where(F.col("component") != F.col("largest"))
-    member = F.struct(F.col("content").alias("outsider"), F.col("component").alias("own"))
-    chosen = [F.min_by(member, F.xxhash64("bucket", "content", F.lit(i))) for i in range(OUTSIDERS)]
-    outside = apart.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("chosen")).select("bucket", F.inline("chosen"))
-    return placed.join(outside, "bucket").where(F.col("component") != F.col("own")).select(*_pairs(F.col("content"), F.col("outsider"))).distinct()
+def similar_across_groups(units: pa.ListArray, groups: np.ndarray, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of texts that are similar but in different groups, given their weight units."""
+    sizes = units.value_lengths().to_numpy()
+    texts = np.repeat(np.arange(len(units)), sizes)
+    _, shingles, often = np.unique(units.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # shingles of one text only are in no intersection
+    shared = often > 1
+    texts, shingles = texts[shared[shingles]], (np.cumsum(shared) - 1)[shingles[shared[shingles]]]
+    order = np.argsort(shingles, kind="stable")
+    texts, shingles = texts[order], shingles[order]
+    # of two texts in different groups, one at least is outside the largest
+    outside = np.flatnonzero(groups != np.bincount(groups).argmax())
+    common = np.zeros((len(outside), len(units)), np.float32)
+    for start in range(0, int(shared.sum()), _SHINGLES_AT_ONCE):
+        a, b = np.searchsorted(shingles, [start, start + _SHINGLES_AT_ONCE])
+        has = np.zeros((len(units), shingles[b - 1] - start + 1), np.float32)
+        has[texts[a:b], shingles[a:b] - start] = 1
+        common += has[outside] @ has.T
+    alike = common >= min_similarity * (sizes[outside][:, None] + sizes - common)
+    left, right = np.nonzero(alike & (groups[outside][:, None] != groups))
+    return outside[left], right
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, units: DataFrame, min_similarity: float) -> DataFrame:
+    """(a, b) pairs of similar contents that share a bucket but no group."""
+    # the two members of a smaller bucket are compared already
+    placed = members.where(F.col("n") > 2).join(groups, "content", "left").withColumn("component", F.coalesce("component", "content"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(F.col("low") != F.col("high"))
+    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
+    dealt = placed.join(mixed.select("bucket"), "bucket").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("content"), "blocks").cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("own")) | (F.col("blocks") == 1))
+    met = dealt.select("bucket", "content", "component", "own", F.explode(others).alias("other"))
+    cells = met.select("bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "content", "component")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        contents, component, numbers = (cell.column(name).chunk(0) for name in ("content", "component", "units"))
+        left, right = similar_across_groups(numbers, component.dictionary_encode().indices.to_numpy(), min_similarity)
+        return pa.table({"left": contents.take(pa.array(left)), "right": contents.take(pa.array(right))})
+
+    found = cells.join(units, "content").groupBy("bucket", "one", "two").applyInArrow(compare, "left binary, right binary")
+    return found.select(*_pairs(F.col("left"), F.col("right"))).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,16 +215,14 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     units = _with_units(source.join(holders, "id", "left_semi"), lambda u: u, "units").groupBy("content").agg(F.first("units").alias("units"))
     common = F.size(F.array_intersect("units_a", "units_b"))
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.join(units.select(F.col("content").alias("a"), F.col("units").alias("units_a")), "a")
-            .join(units.select(F.col("content").alias("b"), F.col("units").alias("units_b")), "b")
-            .where(common >= min_similarity * (F.size("units_a") + F.size("units_b") - common))
-            .select("a", "b")
-        )
-
-    groups = connected_components(similar(links)).withColumnRenamed("node", "content").checkpoint()
-    further = similar(_links_between_groups(members, groups).join(links, ["a", "b"], "left_anti"))
+    similar = (
+        links.join(units.select(F.col("content").alias("a"), F.col("units").alias("units_a")), "a")
+        .join(units.select(F.col("content").alias("b"), F.col("units").alias("units_b")), "b")
+        .where(common >= min_similarity * (F.size("units_a") + F.size("units_b") - common))
+        .select("a", "b")
+    )
+    groups = connected_components(similar).withColumnRenamed("node", "content").checkpoint()
+    further = _links_between_groups(members, groups, units, min_similarity)
     tree = groups.select(F.col("content").alias("a"), F.col("component").alias("b"))
     groups = connected_components(tree.union(further)).withColumnRenamed("node", "content")
     per_content = sketches.groupBy("content").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
