@@ -112,6 +112,12 @@ def test_line_templates(spark):
     assert line_templates.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_long_lines_of_two_documents(spark):
+    shared = "a passage of more than thirty letters that only two documents have in common, word for word"
+    found = line_templates.drop_repeated_lines(table(spark, [f"one\n{shared}", f"two\n{shared}"])).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {0: f"one\n{shared}", 1: "two"}
+
+
 def _luhn(number):
     digits = [int(c) for c in reversed(number) if c.isdigit()]
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0

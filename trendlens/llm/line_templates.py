@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from trendlens.llm.arrays import let, split_words
 from trendlens.session import work_dir
 
-#: Documents from which on a template is boilerplate.
-MIN_DOCUMENTS = 3
+#: Documents from which on the template of a long line is boilerplate; a shorter one must recur in three.
+MIN_DOCUMENTS = 2
+#: Characters of a long line.
+LONG_CHARS = 30
 #: Shorter lines are too common in prose to count as templates.
 MIN_TOKENS = 5
 #: Leading tokens that the tree looks at, and tokens from which on a part of the rest may vary.
@@ -57,10 +59,12 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_col:
     spark = docs.sparkSession
     lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("line", "content"))
     path = work_dir(spark, "line-templates")
-    lines.select("id", "line", F.explode(template_hashes(F.col("content"))).alias("template")).write.parquet(path)
+    enough = F.when(F.length(F.trim("content")) >= LONG_CHARS, 2).otherwise(3)
+    lines.select("id", "line", enough.alias("documents"), F.explode(template_hashes(F.col("content"))).alias("template")).write.parquet(path)
     entries = spark.read.parquet(path)
-    per_document = entries.groupBy("template", "id").agg(F.lit(1).alias("one"))
-    recurring = per_document.groupBy("template").agg(F.count("one").alias("documents"), F.min("id").alias("first")).where(F.col("documents") >= min_documents)
+    per_document = entries.groupBy("template", "id").agg(F.min("documents").alias("enough"))
+    counted = per_document.groupBy("template").agg(F.count("id").alias("n"), F.min("enough").alias("enough"), F.min("id").alias("first"))
+    recurring = counted.where(F.col("n") >= F.greatest("enough", F.lit(min_documents))).select("template", "first")
     found = entries.join(recurring, "template").where(F.col("id") != F.col("first"))
     return found.groupBy("id").agg(F.sort_array(F.collect_set("line")).alias("lines")).withColumnRenamed("id", id_col)
 
