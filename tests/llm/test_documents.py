@@ -118,6 +118,16 @@ def test_long_lines_of_two_documents(spark):
     assert {r["doc_id"]: r["text"] for r in found} == {0: f"one\n{shared}", 1: "two"}
 
 
+def test_short_lines(spark):
+    chinese = "版权所有未经许可不得转载本网站的任何内容请联系我们获得授权谢谢您的合作与支持"
+    names = ["Ann", "Bob", "Cy", "Di", "Ed"]
+    own = [f"own{'abcde'[i]}" for i in range(5)]
+    texts = [f"{own[i]}\nAll rights reserved.\nPage {i} of 12\nPosted by {names[i]} on Monday in our shop\n{i} 2 3 4\nYes" for i in range(5)]
+    texts += [f"one\n{chinese}", f"two\n{chinese}"]
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_repeated_lines(table(spark, texts)).collect()}
+    assert found == {0: texts[0], **{i: f"{own[i]}\n{i} 2 3 4\nYes" for i in range(1, 5)}, 5: texts[5], 6: "two"}
+
+
 def _luhn(number):
     digits = [int(c) for c in reversed(number) if c.isdigit()]
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0

@@ -1,13 +1,14 @@
 """Removal of lines whose template recurs across documents.
 
 Lines are parsed like log messages, by a tree of fixed depth: first the number of tokens, then the
-leading tokens, then the rest of the line. Tokens with digits are fields and stand for any value. A
-longer line may also vary in one more stretch: the rest is cut into four parts, and lines that agree
-in all but one of them share a template too. So "Page 3 of 12" and "Posted by Ann on Monday in our
-shop" are recognised whatever the number or name. Lines that are mostly fields, such as rows of figures, have no
-template.
-
-A template that occurs in several documents is boilerplate: it stays in the document with the smallest
+leading tokens, then the rest of the line. Tokens with digits are fields and stand for any value. A line
+of eight tokens or more may also vary in one more stretch: the rest is cut into four parts, and lines
+that agree in all but one of them share a template too. So "Page 3 of 12" and "Posted by Ann on Monday in
+our shop" are recognised whatever the number or name. Lines that are mostly fields, such as rows of
+figures, only match their exact copies.
+
+A template that occurs in several documents is boilerplate, from two on for a long line and from more on
+for a short one, which may recur by chance: it stays in the document with the smallest
 id and goes from all others. Only hashes of templates are shuffled, never lines.
 """
 
@@ -19,36 +20,48 @@ from pyspark.sql import functions as F
 from trendlens.llm.arrays import let, split_words
 from trendlens.session import work_dir
 
-#: Documents from which on the template of a long line is boilerplate; a shorter one must recur in three.
+#: Documents from which on the template of a long line is boilerplate.
 MIN_DOCUMENTS = 2
-#: Characters of a long line.
+#: Characters of a long line. A shorter one must recur in three documents, and one of few tokens in so many that it
+#: fills `REPEATED_CHARS` characters.
 LONG_CHARS = 30
-#: Shorter lines are too common in prose to count as templates.
-MIN_TOKENS = 5
-#: Leading tokens that the tree looks at, and tokens from which on a part of the rest may vary.
-LEADING_TOKENS = 3
-MIN_TOKENS_VARIED = 15
+REPEATED_CHARS = 60
+FEW_TOKENS = 5
+#: Tokens from which on a part of the rest may vary, and from which on two documents are enough for that.
+MIN_TOKENS_VARIED = 8
+LONG_TOKENS = 15
 _PARTS = 4
 
 
-def template_hashes(line: Column) -> Column:
-    """The templates that a line belongs to; none for a short line."""
+def line_templates(line: Column) -> Column:
+    """The templates that a line belongs to, each with the `documents` that make it boilerplate; none for a blank line."""
+
+    def entry(template: Column, documents: Column | int) -> Column:
+        return F.struct(template.alias("template"), (F.lit(documents) if isinstance(documents, int) else documents).cast("int").alias("documents"))
 
-    def hashes(tokens: Column) -> Column:
+    def templates(tokens: Column) -> Column:
         n = F.size(tokens)
-        lead = F.slice(tokens, 1, LEADING_TOKENS)
-        rest = n - LEADING_TOKENS
+        chars = F.length(F.trim(line))
+        enough = F.when(chars >= LONG_CHARS, 2).when(n >= FEW_TOKENS, 3).otherwise(F.greatest(F.lit(3), F.ceil(REPEATED_CHARS / chars)))
+        leading = F.when(n < LONG_TOKENS, 2).otherwise(3)
+        rest = n - leading
         # the first parts hold `width` tokens, the last one what is left
         width = (rest / _PARTS).cast("int")
-        parts = [F.xxhash64(F.slice(tokens, LEADING_TOKENS + 1 + width * k, width if k < _PARTS - 1 else rest)) for k in range(_PARTS)]
-        varied = [F.xxhash64(n, lead, F.lit(k), *(part for j, part in enumerate(parts) if j != k)) for k in range(_PARTS)]
-        whole = F.array(F.xxhash64(n, tokens))
+        parts = [F.xxhash64(F.slice(tokens, leading + 1 + width * k, width if k < _PARTS - 1 else rest)) for k in range(_PARTS)]
+        varied = [F.xxhash64(n, F.slice(tokens, F.lit(1), leading), F.lit(k), *(part for j, part in enumerate(parts) if j != k)) for k in range(_PARTS)]
+        whole = entry(F.xxhash64(n, tokens), enough)
         fixed = F.size(F.array_remove(tokens, "0"))
-        return F.when((n < MIN_TOKENS) | (2 * fixed < n), F.array().cast("array<bigint>")).when(n < MIN_TOKENS_VARIED, whole).otherwise(F.array(*varied))
+        return (
+            F.when(n == 0, F.array().cast("array<struct<template:bigint,documents:int>>"))
+            .when(2 * fixed < n, F.array(entry(F.xxhash64(F.trim(line)), enough)))
+            .when(n < MIN_TOKENS_VARIED, F.array(whole))
+            .when(n < LONG_TOKENS, F.array(whole, *(entry(v, 3) for v in varied)))
+            .otherwise(F.array(*(entry(v, 2) for v in varied)))
+        )
 
     # most lines have no digit, which is quick to see
     fields = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", "0")).otherwise(line)
-    return let(split_words(fields, r" \t\r"), hashes)
+    return let(split_words(fields, r" \t\r"), templates)
 
 
 def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -59,8 +72,7 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_col:
     spark = docs.sparkSession
     lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("line", "content"))
     path = work_dir(spark, "line-templates")
-    enough = F.when(F.length(F.trim("content")) >= LONG_CHARS, 2).otherwise(3)
-    lines.select("id", "line", enough.alias("documents"), F.explode(template_hashes(F.col("content"))).alias("template")).write.parquet(path)
+    lines.select("id", "line", F.inline(line_templates(F.col("content")))).write.parquet(path)
     entries = spark.read.parquet(path)
     per_document = entries.groupBy("template", "id").agg(F.min("documents").alias("enough"))
     counted = per_document.groupBy("template").agg(F.count("id").alias("n"), F.min("enough").alias("enough"), F.min("id").alias("first"))
