@@ -150,6 +150,18 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert found[14] == " ".join(hidden[:1] * 2000)
 
 
+def test_pseudonyms_of_other_forms(spark):
+    # all values are made up for the test
+    forms = {
+        "555-123-4567": r"\d{3}-\d{3}-\d{4}", "555.123.4567": r"\d{3}\.\d{3}\.\d{4}", "555 123 4567": r"\d{3} \d{3} \d{4}", "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}",
+        "25.12.2024": r"\d\d\.(0\d|1[0-2])\.(19|20)\d\d", "12/25/2024": r"(0\d|1[0-2])/(1[3-9]|[23]\d)/(19|20)\d\d", "2024/12/25": r"(19|20)\d\d/\d\d/\d\d",
+        'API_TOKEN = "24be64439e3e49cf46b2"': r'API_TOKEN = "\w{20}"', "password=24be64439e3e49cf46b2": r"password=\w{20}",
+    }
+    found = [r["text"] for r in pseudonyms.pseudonymize_documents(table(spark, [f"x {value}, y" for value in forms]), "key").orderBy("doc_id").collect()]
+    for (value, form), text in zip(forms.items(), found, strict=True):
+        assert re.fullmatch(f"x {form}, y", text) and value not in text, (value, text)
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(17 * 43).selectExpr("id % 17 AS a", "id DIV 17 AS b")
     moved = pairs.select(pseudonyms.feistel(pairs["a"], pairs["b"], 17, 43, "key", "test").alias("p")).select("p.*").distinct()

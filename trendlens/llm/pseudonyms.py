@@ -24,10 +24,12 @@ ROUNDS = 8
 #: How each kind of value is written.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?:token|secret|password|api_?key) ?[=:] ?\"[A-Za-z0-9]{16,}+\"",
-    "phone": r"(?:\+\d{1,3} ?)?\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "secret": r"(?i:token|secret|password|passwd|api[_-]?key)[\"']? ?[=:] ?(?:\"[\w-]{16,}+\"|'[\w-]{16,}+'|(?=[A-Za-z_-]*\d)[\w-]{16,}+(?![.(]))",
+    "phone": r"(?:\+\d{1,3} ?)?\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w+])\+[1-9](?:[ .-]?(?:\(\d{1,4}\)|\d)){7,14}+(?!\w)"
+    r"|(?<![\w.+-])[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}(?![\w-]|\.\d)",
     "ip": r"(?<![\d.])\d{1,3}+\.\d{1,3}+\.\d{1,3}+\.\d{1,3}+(?!\.?\d)",
-    "date": r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])",
+    "date": r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])"
+    r"|(?<![\w/.-])(?:(?:19|20)\d\d(?:/\d\d/|\.\d\d\.)\d\d|(?:\d\d/\d\d/|\d\d\.\d\d\.|\d\d-\d\d-)(?:19|20)\d\d)(?![\w/-]|\.\d)",
     "card": r"(?<![\w.-])(?:\d{13,19}+|\d{4}(?:(?: \d{4}){2} \d{1,7}+|(?:-\d{4}){2}-\d{1,7}+| \d{6} \d{5}|-\d{6}-\d{5}))(?!\w)",
 }
 _ANY = "|".join(PATTERNS.values())
@@ -97,9 +99,9 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
-    local = F.regexp_extract(value, r"\(.*", 0)
-    code = F.substring(value, F.lit(1), F.length(value) - F.length(local))
+    """The country code stays where something sets it apart, else the first digit after the plus."""
+    code = F.regexp_extract(value, r"^\+(?:\d{1,3}(?:[ .-]|(?=\())|\d)[ .-]?", 0)
+    local = F.substring(value, F.length(code) + 1, F.length(value))
     return F.concat(code, _into_format(local, _permuted_digits(F.regexp_replace(local, r"\D", ""), key, "phone")))
 
 
@@ -112,14 +114,34 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
+    """Where the year is last, the day is first unless only the month can be."""
     first = F.lit("1900-01-01").cast("date")
 
     def permuted(day: Column) -> Column:
         low, high = _DATE_SIDES
         pair = feistel(F.floor(day / high), day % high, low, high, key, "date")
-        return let(pair, lambda p: F.date_format(F.date_add(first, (p["left"] * high + p["right"]).cast("int")), "yyyy-MM-dd"))
-
-    return let(F.datediff(value.try_cast("date"), first), lambda day: F.when(day.isNull(), value).otherwise(permuted(day)))
+        return let(pair, lambda p: (p["left"] * high + p["right"]).cast("int"))
+
+    def late(day: Column) -> Column:
+        # only days after the 12th show that the month is first
+        return F.aggregate(F.sequence(F.lit(1), F.lit(64)), permuted(day), lambda d, _: F.when(F.dayofmonth(F.date_add(first, d)) > 12, d).otherwise(permuted(d)))
+
+    def written(day: Column, form: str) -> Column:
+        return _into_format(value, F.date_format(F.date_add(first, day), form))
+
+    year_first, month_first = value.rlike(r"^\d{4}"), F.substring(value, 4, 2) > "12"
+    iso = (
+        F.when(year_first, F.regexp_replace(value, "[/.]", "-"))
+        .when(month_first, F.regexp_replace(value, r"(\d\d).(\d\d).(\d{4})", "$3-$1-$2"))
+        .otherwise(F.regexp_replace(value, r"(\d\d).(\d\d).(\d{4})", "$3-$2-$1"))
+    )
+    return let(
+        F.datediff(iso.try_cast("date"), first),
+        lambda day: F.when(day.isNull(), value)
+        .when(year_first, written(permuted(day), "yyyyMMdd"))
+        .when(month_first, written(late(day), "MMddyyyy"))
+        .otherwise(written(permuted(day), "ddMMyyyy")),
+    )
 
 
 def _hashed_letters(value: Column, key: str, kind: str) -> Column:
@@ -135,8 +157,9 @@ def _email(value: Column, key: str) -> Column:
 
 
 def _secret(value: Column, key: str) -> Column:
-    hidden = F.substring_index(F.substring_index(value, '"', 2), '"', -1)
-    return F.concat(F.substring_index(value, '"', 1), F.lit('"'), _hashed_letters(hidden, key, "secret"), F.lit('"'))
+    hidden, quote = F.regexp_extract(value, r"[\w-]+(?=[\"']?$)", 0), F.regexp_extract(value, r"[\"']?$", 0)
+    name = F.substring(value, F.lit(1), F.length(value) - F.length(hidden) - F.length(quote))
+    return F.concat(name, _hashed_letters(hidden, key, "secret"), quote)
 
 
 _BY_KIND: dict[str, Callable[[Column, str], Column]] = {"email": _email, "secret": _secret, "phone": _phone, "ip": _ip, "date": _date, "card": _card}
@@ -144,7 +167,13 @@ _BY_KIND: dict[str, Callable[[Column, str], Column]] = {"email": _email, "secret
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a value written like one of the patterns; invalid values stay as they are."""
-    marks = {"email": value.contains("@"), "secret": value.contains('"'), "phone": value.contains("("), "ip": value.contains("."), "date": F.length(value) == 10}
+    marks = {
+        "email": value.contains("@"),
+        "secret": value.rlike("[=:]"),
+        "phone": value.rlike(r"[(+]|^\d{3}[-. ]\d{3}[-. ]\d{4}$"),
+        "ip": value.rlike(r"^\d+(?:\.\d+){3}$"),
+        "date": F.length(value) == 10,
+    }
     chosen = None
     for kind, mark in marks.items():
         result = _BY_KIND[kind](value, key)
