@@ -17,8 +17,13 @@ from trendlens.session import work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language; those without letters, or null, are rejected."""
+    """Documents whose text has a language; those without letters, or null, are rejected.
+
+    Where no document is labelled, no language can be learned, and all texts with letters stay.
+    """
     model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     unknown = language.identify_languages(docs, model).where(F.col("lang_pred") == language.UNKNOWN)
     rejected = unknown.select(F.col("doc_id").alias("rejected_id")).distinct()
     return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trendlens.llm import decontaminate, grades, language, line_templates, near_duplicates, pseudonyms, quality_rules
 
 SCHEMA = "doc_id long, text string, lang string, source string, items string, kept boolean"
@@ -85,6 +86,11 @@ def test_languages(spark):
     assert {r["lang_pred"] for r in language.identify_languages(asked, nothing).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = table(spark, ["some words", "123 ...", None, "слова"], [None] * 4)
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 3}
+
+
 def test_grades(spark):
     # made-up ratings: insults are worst, shouting is poor, the rest is good
     def text(i):
