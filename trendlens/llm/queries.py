@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm import (
+    centroids,
     decontaminate,
     grades,
     language,
@@ -19,11 +20,17 @@ from trendlens.llm import (
     pseudonyms,
     quality_rules,
     token_store,
+    url_filters,
+    vectors,
+    whitening,
 )
 from trendlens.session import work_dir
 
 #: Most tokens of a document that fits a training context.
 CONTEXT_TOKENS = 4096
+#: Which pages of a crawl are used: one top-level domain as a whole but for a language and a section, and
+#: languages of another one.
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -116,3 +123,24 @@ def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", F.col("text").alias("original"))
     hidden = pseudonyms.pseudonymize_documents(docs, key)
     return hidden.select("doc_id", "text", (~F.col("text").eqNullSafe(F.col("original"))).alias("changed"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every crawled page, with blocks carried over to its aliases."""
+    pages = _table(spark, tables_dir, "pages")
+    return url_filters.judge_urls(pages, url_filters.rule_table(spark, URL_RULES), url_filters.declared_aliases(pages))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, which is rounded down to 64ths."""
+    steps = vectors.whole_vectors(_table(spark, tables_dir, "embeddings"), scale=64, offset=1_000_000)
+    return whitening.whiten(steps).withColumnRenamed("id", "vec_id")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 entries, rounded down to 1024ths, after ten rounds with eight centroids."""
+    embeddings = _table(spark, tables_dir, "embeddings")
+    steps = vectors.whole_vectors(embeddings.where(F.size("embedding") == 64), scale=1024, largest=centroids.LARGEST)
+    found = centroids.cluster_vectors(steps, clusters=8, rounds=10, seed="3")
+    digest = F.sha2(F.array_join("centroid", ","), 256)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
