@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,6 +119,46 @@ def test_line_templates(spark):
     assert line_templates.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_different_sentences_stay(spark):
+    report = "The committee will publish its full report on the causes of the accident on {}"
+    endings = ["the bridge", "the coast", "Monday", "a quiet street by the river near the old mill"]
+    texts = [report.format(ending) for ending in endings] + [report.format("the coast").replace("full", "first")]
+    assert [r["text"] for r in line_templates.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()] == texts
+
+
+def test_every_dropped_line_has_its_like_in_the_result(spark):
+    random = Random(4)
+    forms = [
+        "Posted by {name} on {name} in our little shop at the corner", "Page {n} of {n} in total", "{n} people liked what {name} wrote here yesterday, they say", "All rights reserved by {name}.",
+        "a long line that has neither any names nor numbers in it", "Seen {n} times", "{n} {n} {n} apples", "{name} {name} and {name} met the others of the group in town", "short",
+    ]
+
+    def line():
+        return random.choice(forms).replace("{n}", "{}").replace("{name}", "<>").replace("{}", str(random.randrange(4))).replace("<>", random.choice(["Ann", "Bob", "Cy"]))
+
+    texts = ["\n".join(line() for _ in range(random.randrange(6))) for _ in range(60)]
+    found = [r["text"] for r in line_templates.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()]
+
+    def numbers(line):
+        return re.sub(r"\d+", "0", line)
+
+    def names(line):
+        return re.sub(r"(?<=\w )(Ann|Bob|Cy)", "0", numbers(line))
+
+    def holders(texts, form):
+        return Counter(key for text in texts for key in {form(line) for line in text.split("\n")})
+
+    before = {form: holders(texts, form) for form in (str, numbers, names)}
+    after = {form: holders(found, form) for form in (str, numbers, names)}
+    dropped = 0
+    for text, rest in zip(texts, found, strict=True):
+        for line in Counter(text.split("\n")) - Counter(rest.split("\n")):
+            if line:
+                dropped += 1
+                assert any(after[form][form(line)] and before[form][form(line)] >= least for form, least in ((str, 2), (numbers, 3), (names, 4))), line
+    assert dropped > 50
+
+
 def test_long_lines_of_two_documents(spark):
     shared = "a passage of more than thirty letters that only two documents have in common, word for word"
     found = line_templates.drop_repeated_lines(table(spark, [f"one\n{shared}", f"two\n{shared}"])).collect()
@@ -187,6 +228,12 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicate_classes(table(spark, texts).limit(0)).count() == 0
 
 
+def test_different_texts_without_or_under_one_id_stay(spark):
+    rows = [(None, prose(1, 60)), (None, prose(2, 60)), (None, prose(3, 60)), (3, prose(3, 60)), (5, prose(4, 60)), (5, prose(5, 60)), (5, prose(5, 60)), (None, prose(1, 60)), (None, None)]
+    kept = near_duplicates.keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[:2], *rows[3:6], rows[8]], key=str)
+
+
 def test_near_duplicates_in_a_mixed_bucket(spark, monkeypatch):
     # ten pairs of similar texts, all in one bucket
     texts = [text for i in range(10) for text in (prose(i, 200), prose(i, 200) + " more")]

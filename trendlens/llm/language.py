@@ -8,6 +8,9 @@ codeword fits almost as well, the text is flagged as ambiguous.
 
 The classifiers are log-odds of n-gram shares, so learning is one aggregation over all labelled
 texts: n-gram counts per language, of a fixed size whatever the corpus.
+
+A text in none of the learned languages fits no codeword well. How much loss is still usual is learned
+from the labelled texts too, by length, since short texts tell less.
 """
 
 from __future__ import annotations
@@ -33,6 +36,12 @@ STEEPNESS = 5.0
 MOST_EVIDENCE = 3.0
 #: Below this score a prediction is flagged as ambiguous.
 CLEAR_SCORE = 0.6
+#: Share of the labelled texts whose loss may be above the bound for known languages...
+MOST_UNUSUAL = 0.001
+#: ...which is at least this share of the loss of a text that speaks for no language at all.
+LEAST_BOUND = 0.25
+#: N-grams from which on a text belongs to the next class of length.
+LENGTHS = (0, 30, 100, 500)
 
 #: Lower-case bytes with everything but letters as a space.
 _LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
@@ -63,13 +72,18 @@ class LanguageModel:
     typical: np.ndarray  # usual size of each bit's margin
     importance: np.ndarray  # weight of each bit in the loss, adding up to the number of languages
 
+    def losses(self, text: str) -> tuple[np.ndarray, float]:
+        """The loss of every codeword for a text, and how many n-grams it has."""
+        counts = np.bincount(_ngram_slots(text), minlength=SLOTS).astype(np.float32)
+        n = counts.sum()
+        margins = counts @ self.weights / max(1.0, n) / self.typical
+        return np.logaddexp(0, -STEEPNESS * self.code * margins) @ self.importance, n
+
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score from 0 to 1, and whether the choice is ambiguous."""
         if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
-        counts = np.bincount(_ngram_slots(text), minlength=SLOTS).astype(np.float32)
-        margins = counts @ self.weights / max(1.0, counts.sum()) / self.typical
-        loss = np.logaddexp(0, -STEEPNESS * self.code * margins) @ self.importance
+        loss, _ = self.losses(text)
         fit = np.exp(loss.min() - loss)
         score = float(fit.max() / fit.sum())
         return self.languages[int(loss.argmin())], score, score < CLEAR_SCORE
@@ -127,3 +141,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
     schema = T.StructType([source.schema["id"]]).add("lang_pred", T.StringType()).add("score", T.DoubleType()).add("ambiguous", T.BooleanType())
     return source.mapInArrow(predict, schema).withColumnRenamed("id", id_col)
+
+
+def keep_known_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The documents, all columns kept, whose text is in a language that labelled documents have.
+
+    Texts without letters, null and empty ones go. Where no document is labelled, no language can be learned, and
+    all texts with letters stay. Repeated rows and rows without an id are judged like any other.
+    """
+    model = learn_languages(docs, text_col, lang_col)
+    text = F.col(text_col).cast("string")
+    lettered = docs.where(text.rlike(r"\p{L}"))
+    if not model.languages:
+        return lettered
+
+    @F.arrow_udf("struct<length:int,loss:double>")
+    def fit(texts: pa.Array) -> pa.Array:
+        found = [model.losses(value.as_py() or "") for value in texts]
+        lengths = np.searchsorted(LENGTHS, [n for _, n in found], side="right").astype(np.int32)
+        return pa.StructArray.from_arrays([pa.array(lengths), pa.array([float(loss.min()) for loss, _ in found])], ["length", "loss"])
+
+    labelled = lettered.where(F.col(lang_col).isNotNull()).select(fit(text).alias("fit"))
+    usual = labelled.groupBy("fit.length").agg(F.percentile_approx("fit.loss", 1 - MOST_UNUSUAL, 10_000)).collect()
+    least = LEAST_BOUND * float(np.log(2) * model.importance.sum())
+    bounds = F.array(*(F.lit(max(least, dict(usual).get(length, 0.0))) for length in range(len(LENGTHS) + 1)))
+    return lettered.withColumn("__fit", fit(text)).where(F.col("__fit.loss") <= F.get(bounds, F.col("__fit.length"))).drop("__fit")

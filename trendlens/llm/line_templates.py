@@ -1,15 +1,15 @@
 """Removal of lines whose template recurs across documents.
 
-Lines are parsed like log messages, by a tree of fixed depth: first the number of tokens, then the
-leading tokens, then the rest of the line. Tokens with digits are fields and stand for any value. A line
-of eight tokens or more may also vary in one more stretch: the rest is cut into four parts, and lines
-that agree in all but one of them share a template too. So "Page 3 of 12" and "Posted by Ann on Monday in
-our shop" are recognised whatever the number or name. Lines that are mostly fields, such as rows of
-figures, only match their exact copies.
-
-A template that occurs in several documents is boilerplate, from two on for a long line and from more on
-for a short one, which may recur by chance: it stays in the document with the smallest
-id and goes from all others. Only hashes of templates are shuffled, never lines.
+Lines are parsed like log messages, by a tree of fixed depth. Its first levels are the number of tokens
+and the tokens themselves with names and numbers as fields that stand for any value; below are the same
+tokens with only the numbers as fields, and then the line itself. A line belongs to one leaf: the highest
+level at which it recurs. So "Page 3 of 12" and "Posted by Ann on Monday in our shop" are recognised
+whatever the number or name, while sentences that differ in any other word have nothing in common.
+
+How many documents make a leaf boilerplate depends on what may vary: an exact copy of a long line counts
+from two on, numbers from three, names from four, and a short line, which may recur by chance, from more.
+The document with the smallest id keeps all its lines of a leaf, so that every line that goes still has its
+like in the result. Only hashes of templates are shuffled, never lines.
 """
 
 from __future__ import annotations
@@ -20,48 +20,56 @@ from pyspark.sql import functions as F
 from trendlens.llm.arrays import let, split_words
 from trendlens.session import work_dir
 
-#: Documents from which on the template of a long line is boilerplate.
+#: Documents from which on an exact copy, a line with other numbers and one with other names are boilerplate.
 MIN_DOCUMENTS = 2
+MIN_DOCUMENTS_NUMBERS = 3
+MIN_DOCUMENTS_NAMES = 4
 #: Characters of a long line. A shorter one must recur in three documents, and one of few tokens in so many that it
 #: fills `REPEATED_CHARS` characters.
 LONG_CHARS = 30
 REPEATED_CHARS = 60
 FEW_TOKENS = 5
-#: Tokens from which on a part of the rest may vary, and from which on two documents are enough for that.
-MIN_TOKENS_VARIED = 8
-LONG_TOKENS = 15
-_PARTS = 4
+#: Tokens from which on names may vary, and how many tokens there must be to each of them.
+MIN_TOKENS_NAMES = 8
+TOKENS_PER_NAME = 4
+
+_BLANKS = r" \t\r"
+_NUMBER = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
+#: A word with a capital letter that starts no sentence.
+_NAME = r"\p{Lu}(?<=[^\s.!?:][ \t]{1,3}\p{Lu})\S*"
 
 
 def line_templates(line: Column) -> Column:
-    """The templates that a line belongs to, each with the `documents` that make it boilerplate; none for a blank line."""
+    """The tree's nodes that a line belongs to, from the top: `level`, `template` and the `documents` that make
+    it boilerplate; none for a blank line."""
+
+    def node(level: int, tokens: Column, documents: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), F.xxhash64(F.lit(level), F.size(tokens), tokens).alias("template"), documents.cast("int").alias("documents"))
 
-    def entry(template: Column, documents: Column | int) -> Column:
-        return F.struct(template.alias("template"), (F.lit(documents) if isinstance(documents, int) else documents).cast("int").alias("documents"))
+    def fixed(tokens: Column) -> Column:
+        return F.size(F.array_remove(tokens, "0"))
 
-    def templates(tokens: Column) -> Column:
+    def nodes(tokens: Column) -> Column:
         n = F.size(tokens)
         chars = F.length(F.trim(line))
-        enough = F.when(chars >= LONG_CHARS, 2).when(n >= FEW_TOKENS, 3).otherwise(F.greatest(F.lit(3), F.ceil(REPEATED_CHARS / chars)))
-        leading = F.when(n < LONG_TOKENS, 2).otherwise(3)
-        rest = n - leading
-        # the first parts hold `width` tokens, the last one what is left
-        width = (rest / _PARTS).cast("int")
-        parts = [F.xxhash64(F.slice(tokens, leading + 1 + width * k, width if k < _PARTS - 1 else rest)) for k in range(_PARTS)]
-        varied = [F.xxhash64(n, F.slice(tokens, F.lit(1), leading), F.lit(k), *(part for j, part in enumerate(parts) if j != k)) for k in range(_PARTS)]
-        whole = entry(F.xxhash64(n, tokens), enough)
-        fixed = F.size(F.array_remove(tokens, "0"))
-        return (
-            F.when(n == 0, F.array().cast("array<struct<template:bigint,documents:int>>"))
-            .when(2 * fixed < n, F.array(entry(F.xxhash64(F.trim(line)), enough)))
-            .when(n < MIN_TOKENS_VARIED, F.array(whole))
-            .when(n < LONG_TOKENS, F.array(whole, *(entry(v, 3) for v in varied)))
-            .otherwise(F.array(*(entry(v, 2) for v in varied)))
-        )
-
-    # most lines have no digit, which is quick to see
-    fields = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", "0")).otherwise(line)
-    return let(split_words(fields, r" \t\r"), templates)
+        enough = F.when(chars >= LONG_CHARS, MIN_DOCUMENTS).when(n >= FEW_TOKENS, 3).otherwise(F.greatest(F.lit(3), F.ceil(REPEATED_CHARS / chars)))
+        exact = node(2, tokens, enough)
+        numbers = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _NUMBER, "0")).otherwise(line)
+
+        def general(numbered: Column) -> Column:
+            other_numbers = F.when(2 * fixed(numbered) >= n, F.when(line.rlike("[0-9]"), node(1, numbered, F.greatest(enough, F.lit(MIN_DOCUMENTS_NUMBERS)))))
+
+            def with_names(named: Column) -> Column:
+                names = fixed(numbered) - fixed(named)
+                usual = (names > 0) & (TOKENS_PER_NAME * names <= n) & (2 * fixed(named) >= n)
+                return F.array_compact(F.array(F.when(usual, node(0, named, F.greatest(enough, F.lit(MIN_DOCUMENTS_NAMES)))), other_numbers, exact))
+
+            named = split_words(F.regexp_replace(numbers, _NAME, "0"), _BLANKS)
+            return F.when((n >= MIN_TOKENS_NAMES) & line.rlike(_NAME), let(named, with_names)).otherwise(F.array_compact(F.array(other_numbers, exact)))
+
+        return F.when(n == 0, F.array().cast("array<struct<level:int,template:bigint,documents:int>>")).otherwise(let(split_words(numbers, _BLANKS), general))
+
+    return let(split_words(line, _BLANKS), nodes)
 
 
 def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -77,7 +85,8 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_col:
     per_document = entries.groupBy("template", "id").agg(F.min("documents").alias("enough"))
     counted = per_document.groupBy("template").agg(F.count("id").alias("n"), F.min("enough").alias("enough"), F.min("id").alias("first"))
     recurring = counted.where(F.col("n") >= F.greatest("enough", F.lit(min_documents))).select("template", "first")
-    found = entries.join(recurring, "template").where(F.col("id") != F.col("first"))
+    leaves = entries.join(recurring, "template").groupBy("id", "line").agg(F.min_by("first", "level").alias("first"))
+    found = leaves.where(F.col("id") != F.col("first"))
     return found.groupBy("id").agg(F.sort_array(F.collect_set("line")).alias("lines")).withColumnRenamed("id", id_col)
 
 

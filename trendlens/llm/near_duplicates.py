@@ -100,12 +100,18 @@ def band_hashes(units: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def _words(text: Column) -> Column:
+    return split_words(F.lower(text), r"^\p{L}\p{N}")
+
+
+def _content(words: Column) -> Column:
+    """A key that is equal for texts of the same words."""
+    return F.unhex(F.md5(F.array_join(words, " ")))
+
+
 def _hashed_words(text: Column) -> Column:
-    """`content`, which is equal for texts of the same words, and the words' hashes."""
-    return let(
-        split_words(F.lower(text), r"^\p{L}\p{N}"),
-        lambda words: F.struct(F.unhex(F.md5(F.array_join(words, " "))).alias("content"), F.transform(words, lambda w: F.xxhash64(w)).alias("words")),
-    )
+    """`content` and the words' hashes."""
+    return let(_words(text), lambda words: F.struct(_content(words).alias("content"), F.transform(words, lambda w: F.xxhash64(w)).alias("words")))
 
 
 def _with_units(docs: DataFrame, compute, column: str) -> DataFrame:
@@ -196,12 +202,8 @@ def _links_between_groups(members: DataFrame, groups: DataFrame, units: DataFram
     return found.select(*_pairs(F.col("left"), F.col("right"))).distinct()
 
 
-def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: `id_col`, `class_id` (smallest id of its class) and `class_size` (documents).
-
-    Texts of the same words are always in one class, those without words (null and empty ones) too.
-    Repeated rows count as documents. A document with a null id only joins texts of the same words.
-    """
+def _grouped_contents(docs: DataFrame, min_similarity: float, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """`id` and `content` of every document, and per content its smallest `id`, documents `n` and `component`."""
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     path = work_dir(spark, "near-duplicate-sketches")
@@ -226,17 +228,30 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     tree = groups.select(F.col("content").alias("a"), F.col("component").alias("b"))
     groups = connected_components(tree.union(further)).withColumnRenamed("node", "content")
     per_content = sketches.groupBy("content").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
-    grouped = per_content.join(groups, "content", "left").withColumn("component", F.coalesce("component", "content"))
+    return sketches.select("id", "content"), per_content.join(groups, "content", "left").withColumn("component", F.coalesce("component", "content"))
+
+
+def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document: `id_col`, `class_id` (smallest id of its class) and `class_size` (documents).
+
+    Texts of the same words are always in one class, those without words (null and empty ones) too.
+    Repeated rows count as documents. A document with a null id only joins texts of the same words.
+    """
+    documents, grouped = _grouped_contents(docs, min_similarity, id_col, text_col)
     classes = grouped.groupBy("component").agg(F.min("id").alias("class_id"), F.sum("n").alias("class_size"))
     labels = grouped.join(classes, "component").select("content", "class_id", "class_size")
-    return sketches.select("id", "content").join(labels, "content").select(F.col("id").alias(id_col), "class_id", "class_size")
+    return documents.join(labels, "content").select(F.col("id").alias(id_col), "class_id", "class_size")
 
 
 def keep_one_per_class(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, all columns kept, with one of each near-duplicate class: that of the smallest id.
 
-    Of rows that share an id, one stays. Documents without an id stay only if no other has their words.
+    Documents without an id come last, and so stay only if no other has their words. Different texts under one id,
+    or without one, are documents of their own.
     """
-    classes = near_duplicate_classes(docs, min_similarity, id_col, text_col)
-    first = classes.where(F.col(id_col).eqNullSafe(F.col("class_id"))).select(F.col(id_col).alias("kept_id")).distinct()
-    return docs.join(first, docs[id_col].eqNullSafe(first["kept_id"]), "left_semi").dropDuplicates([id_col])
+    _, grouped = _grouped_contents(docs, min_similarity, id_col, text_col)
+    first = grouped.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "content")).alias("first"))
+    kept = first.select(F.col("first.id").alias("__kept_id"), F.col("first.content").alias("__kept_content"))
+    keyed = docs.withColumn("__content", _content(_words(F.col(text_col).cast("string"))))
+    same = keyed[id_col].eqNullSafe(kept["__kept_id"]) & (keyed["__content"] == kept["__kept_content"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates([id_col, "__content"]).drop("__content")
