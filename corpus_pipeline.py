@@ -1,8 +1,8 @@
 """Preparation of a training corpus in five stages, each written as Parquet before the next.
 
-Documents in an unknown or doubtful language go; boilerplate lines that other documents already have go;
-one document of each near-duplicate class stays; documents with benchmark passages go; what remains is
-encoded as SentencePiece ids.
+Documents in a language that no labelled document has go; boilerplate lines that other documents already
+have go; one document of each near-duplicate class stays; documents with benchmark passages go; what
+remains is encoded as SentencePiece ids and decoded again.
 """
 
 from __future__ import annotations
@@ -17,16 +17,8 @@ from trendlens.session import work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language; those without letters, or null, are rejected.
-
-    Where no document is labelled, no language can be learned, and all texts with letters stay.
-    """
-    model = language.learn_languages(docs)
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    unknown = language.identify_languages(docs, model).where(F.col("lang_pred") == language.UNKNOWN)
-    rejected = unknown.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
+    """Documents in a language that labelled documents have; other texts and those without letters are rejected."""
+    return language.keep_known_languages(docs)
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +38,8 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every remaining document."""
-    return pieces.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Token ids of every remaining document, and the text that they decode to."""
+    return pieces.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), decode=True)
 
 
 STAGES = [
@@ -55,7 +47,7 @@ STAGES = [
     ("line dedup", fresh_lines),
     ("near-duplicates", distinct_documents),
     ("benchmark decontamination", clean_of_benchmarks),
-    ("SentencePiece encoding", encoded),
+    ("SentencePiece encoding and decoding", encoded),
 ]
 
 
