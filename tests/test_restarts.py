@@ -1,77 +1,94 @@
 """Incremental jobs give the batch answer when stopped and restarted part-way.
 
-The input is the archive split into several files by the test; the first run sees only some
-of them, the second run resumes from the first run's checkpoint and state.
+The input is the archive dealt into several files in random order; each run sees some more of them and
+resumes from the checkpoint and store of the run before.
 """
 
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from trendlens.operators import hashtags
+from oracle import assert_same, duck
 from trendlens.plans import batches as pb
+from trendlens.plans import streaming as ps
+from trendlens.schema import TABLE_SCHEMAS
 from trendlens.sources import tables
+from trendlens.sources.keyed_store import KeyedStore
 from trendlens.streaming import jobs
 from trendlens.streaming.sources import run_until_caught_up
-from trendlens.schema import TABLE_SCHEMAS
-
-
-def _split(df, folder, parts):
-    """Write `df` as `parts` separate Parquet folders under `folder`; returns their paths."""
-    paths = []
-    bucket = F.abs(F.xxhash64(*df.columns)) % parts
-    for i in range(parts):
-        path = os.path.join(folder, f"part{i}")
-        df.where(bucket == i).coalesce(1).write.parquet(path)
-        paths.append(path)
-    return paths
 
+JOBS = {
+    "trend_totals": ("post_dumps", jobs.start_trend_totals, jobs.read_trend_totals, ps.STREAMING_TREND_TOTALS_SQL),
+    "hashtag_counts": ("post_dumps", jobs.start_hashtag_counts, jobs.read_hashtag_counts, ps.STREAMING_HASHTAG_COUNTS_SQL),
+    "latest_engagement": ("scrape_batches", jobs.start_latest_engagement, jobs.read_latest_engagement, ps.STREAMING_LATEST_ENGAGEMENT_SQL),
+    "windowed_volume": ("scrape_batches", jobs.start_windowed_volume, jobs.read_windowed_volume, ps.STREAMING_WINDOWED_VOLUME_SQL),
+    "dedup_ingest": ("scrape_batches", jobs.start_dedup_ingest, jobs.read_dedup_ingest, ps.STREAMING_DEDUP_INGEST_SQL),
+    "duplicate_alerts": ("post_dumps", jobs.start_duplicate_alerts, jobs.read_duplicate_state, ps.STREAMING_DUPLICATE_ALERTS_SQL),
+}
 
-def _land(spark, src, landing, name):
-    """Move one split part into the streamed folder as a new file."""
-    df = spark.read.parquet(src)
-    df.coalesce(1).write.mode("append").parquet(landing)
 
-
-def _stream(spark, landing, name):
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", 1).parquet(landing)
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
-
-
-def test_hashtag_counts_resume_after_stop(spark):
-    raw = tables.post_dumps(spark, sf_dir("sf0.01"))
-    work = tempfile.mkdtemp(prefix="restart-")
-    parts = _split(raw, os.path.join(work, "parts"), 4)
-    landing = os.path.join(work, "landing")
-    out = os.path.join(work, "out")
-    for p in parts[:2]:
-        _land(spark, p, landing, "post_dumps")
-    for w in jobs.start_hashtag_counts(_stream(spark, landing, "post_dumps"), out):
-        run_until_caught_up(w)
-    for p in parts[2:]:
-        _land(spark, p, landing, "post_dumps")
-    for w in jobs.start_hashtag_counts(_stream(spark, landing, "post_dumps"), out):
-        run_until_caught_up(w)
-    assert _rows(jobs.read_hashtag_counts(spark, out)) == _rows(hashtags.hashtag_counts(raw))
-
-
-def test_dedup_ingest_writes_each_id_once_across_restarts(spark):
-    raw = tables.scrape_batches(spark, sf_dir("sf0.01"))
-    work = tempfile.mkdtemp(prefix="restart-")
-    parts = _split(raw, os.path.join(work, "parts"), 3)
-    landing = os.path.join(work, "landing")
-    out = os.path.join(work, "out")
-    for p in parts:
-        _land(spark, p, landing, "scrape_batches")
-        for w in jobs.start_dedup_ingest(_stream(spark, landing, "scrape_batches"), out):
-            run_until_caught_up(w)
-    written = jobs.read_dedup_ingest(spark, out)
-    assert written.count() == written.select("id").distinct().count() == raw.select("id").distinct().count()
+def _run_in_parts(spark, table, start, out, parts=3):
+    """Let the rows of a table arrive in random order, and run the job anew after each part."""
+    raw = tables.read_table(spark, sf_dir("sf0.001"), table)
+    landing = f"{out}-landing"
+    part = F.pmod(F.xxhash64(*raw.columns), F.lit(parts))
+    for i in range(parts):
+        raw.where(part == i).orderBy(F.rand(i)).repartition(2).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(landing)
+        for writer in start(stream, out):
+            run_until_caught_up(writer)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_streams_resume_after_stops(spark, name):
+    table, start, read, sql = JOBS[name]
+    out = os.path.join(tempfile.mkdtemp(prefix="restart-"), "out")
+    _run_in_parts(spark, table, start, out)
+    assert_same(read(spark, out), duck(sf_dir("sf0.001")), sql)
+    if name == "duplicate_alerts":
+        alerts = _rows(jobs.read_alerts(spark, out).select(jobs.TREND, "content"))
+        assert alerts == _rows(read(spark, out).select(jobs.TREND, "content"))
+
+
+def _counts(spark, path, **options):
+    return KeyedStore(spark, path, "name string, n long, last long", {"n": F.sum, "last": F.max}, **options)
+
+
+def test_keyed_store_writes_touched_parts_only(spark):
+    path = tempfile.mkdtemp(prefix="store-")
+    store = _counts(spark, path, parts=8)
+    assert store.read().count() == 0 and store.version() == -1
+    store.merge(spark.range(100).selectExpr("concat('k', id) AS name", "1L AS n", "id AS last"))
+    one = spark.createDataFrame([("k5", 2, 3), ("k5", 2, 1), (None, 1, None)], "name string, n long, last long")
+    store.merge(one)
+    assert 0 < store.changed().count() < 60
+    rows = {r["name"]: (r["n"], r["last"]) for r in _counts(spark, path, parts=8).read().collect()}
+    assert len(rows) == 101 and rows["k5"] == (5, 5) and rows["k6"] == (1, 6) and rows[None] == (1, None)
+    with pytest.raises(ValueError):
+        _counts(spark, path, parts=4).read()
+
+
+def test_keyed_store_takes_each_version_once(spark):
+    path = tempfile.mkdtemp(prefix="store-")
+    rows = spark.createDataFrame([("a", 1, 1)], "name string, n long, last long")
+    for number in (0, 0, 1, 0, 1, 2):
+        _counts(spark, path).merge(rows, version=number)
+    # a merge that was stopped before its end has written rows and sources, but no index
+    rows.write.parquet(f"{path}/rows/version=3/part=1")
+    spark.createDataFrame([("lost",)], "file string").write.parquet(f"{path}/sources/version=3")
+    store = _counts(spark, path)
+    assert _rows(store.read()) == [("a", 3, 1)] and store.sources("file string").count() == 0
+    store.merge(rows, sources=spark.createDataFrame([("kept",)], "file string"))
+    assert _rows(store.read()) == [("a", 4, 1)] and _rows(store.sources("file string")) == [("kept",)]
+    store.merge(rows.limit(0))
+    assert store.version() == 4 and _rows(store.read()) == [("a", 4, 1)]
 
 
 def test_incremental_ingest_survives_an_interrupted_run(spark):

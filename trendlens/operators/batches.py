@@ -60,15 +60,6 @@ def normalize_batches(batches: DataFrame, manifest: DataFrame, extra: Sequence[s
     return joined.select(*[exprs.get(n, F.col(n)).alias(n) for n in RAW_NAMES], *extra)
 
 
-def latest_fetch(batches: DataFrame) -> DataFrame:
-    """Per post id: the row of its latest fetch (ties: greatest likes, then retweets, NULL
-    lowest) and the number of fetch rows. Columns: id, fetched_at, likeCount, retweetCount,
-    username, fetch_count."""
-    best = F.max(F.struct("fetched_at", "likeCount", "retweetCount", "username"))
-    return batches.groupBy("id").agg(best.alias("b"), F.count(F.lit(1)).alias("fetch_count")).select(
-        "id", "b.fetched_at", "b.likeCount", "b.retweetCount", "b.username", "fetch_count")
-
-
 def engagement_growth(batches: DataFrame) -> DataFrame:
     """Posts fetched at two or more distinct times: like and retweet growth from the first
     fetch to the last (largest value among rows sharing a fetch time; NULL gives NULL)."""

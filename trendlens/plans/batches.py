@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from trendlens.operators import batches as b
 from trendlens.plans.common import work_dir
 from trendlens.schema import COUNT_COLUMNS, RAW_SCHEMA
 from trendlens.sources import tables
+from trendlens.sources.keyed_store import KeyedStore, read_written
 from trendlens.sources.sinks import write_results
 
 
@@ -42,51 +42,26 @@ def new_account_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- current-posts table: upsert by id, idempotent per batch file --------------------------
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+_LATEST = ["fetched_at", "likeCount", "retweetCount", "username"]
 
 
-def _latest_version(spark: SparkSession, table_path: str) -> int:
-    """Highest committed version of a versioned table folder, 0 if none."""
-    log = _read_or_none(spark, f"{table_path}/_versions")
-    if log is None:
-        return 0
-    row = log.agg(F.max("version")).first()
-    return int(row[0] or 0)
+def current_posts_store(spark: SparkSession, table_path: str, parts: int = 32) -> KeyedStore:
+    """Per post id, its latest fetch (ties: greatest likes, then retweets, NULL lowest) and how many were merged."""
+    schema = "id long, latest struct<fetched_at:timestamp,likeCount:long,retweetCount:long,username:string>, fetch_count long"
+    return KeyedStore(spark, table_path, schema, {"latest": F.max, "fetch_count": F.sum}, parts=parts)
 
 
 def upsert_current_posts(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
-    """Merge batch rows into the current-posts table at `table_path`, keyed by post id.
-
-    The table keeps, per id, the row of its latest fetch (ties: greatest likes, then
-    retweets, NULL lowest) and how many fetch rows were merged. Each merge writes a new
-    version folder holding the rows and the list of batch files merged so far, then
-    commits it by appending its number to `_versions`. Files already merged are skipped,
-    so merging a file again changes nothing; a merge stopped before its commit leaves the
-    previous version current.
+    """Merge batch rows into the current-posts table at `table_path` and return it.
+
+    Only the parts of the table that hold a fetched id are written anew. The names of the merged batch files are
+    kept with them, so merging a file again changes nothing, and a merge that was stopped leaves no trace.
     """
-    version = _latest_version(spark, table_path)
-    previous = f"{table_path}/v{version:08d}"
-    fresh = batch
-    if version > 0:
-        fresh = batch.join(spark.read.parquet(f"{previous}/files"), "batch_file", "left_anti")
-    incoming = b.latest_fetch(fresh)
-    files = fresh.select("batch_file").distinct()
-    if version > 0:
-        incoming = incoming.unionByName(spark.read.parquet(f"{previous}/rows"))
-        files = files.unionByName(spark.read.parquet(f"{previous}/files"))
-    merged = incoming.groupBy("id").agg(
-        F.max(F.struct("fetched_at", "likeCount", "retweetCount", "username")).alias("b"),
-        F.sum("fetch_count").alias("fetch_count"),
-    ).select("id", "b.fetched_at", "b.likeCount", "b.retweetCount", "b.username", "fetch_count")
-    nxt = f"{table_path}/v{version + 1:08d}"
-    merged.write.mode("overwrite").parquet(f"{nxt}/rows")
-    files.distinct().write.mode("overwrite").parquet(f"{nxt}/files")
-    spark.createDataFrame([(version + 1,)], "version int").write.mode("append").parquet(f"{table_path}/_versions")
-    return spark.read.parquet(f"{nxt}/rows")
+    store = current_posts_store(spark, table_path)
+    fresh = batch.join(store.sources("batch_file string"), "batch_file", "left_anti")
+    fetches = fresh.select("id", F.struct(*_LATEST).alias("latest"), F.lit(1).cast("long").alias("fetch_count"))
+    store.merge(fetches, sources=fresh.select("batch_file").distinct())
+    return store.read().select("id", "latest.*", "fetch_count")
 
 
 def posts_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,9 +72,10 @@ def posts_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- incremental ingest of batch files into the raw posts table -----------------------------
 
-def _max_run(df: DataFrame | None) -> int:
-    if df is None:
-        return 0
+_INTENT = "batch_file string, arrived_at timestamp, run int"
+
+
+def _max_run(df: DataFrame) -> int:
     return int(df.agg(F.max("run")).first()[0] or 0)
 
 
@@ -118,20 +94,19 @@ def ingest_batch_files(
     before its commit is redone by the next call with the same file list, overwriting its
     folder, so every file is applied exactly once. Returns the number of files applied.
     """
-    intents = _read_or_none(spark, f"{table_path}/_intents")
+    intents = read_written(spark, f"{table_path}/_intents", _INTENT)
     last_intent = _max_run(intents)
-    last_commit = _max_run(_read_or_none(spark, f"{table_path}/_commits"))
+    last_commit = _max_run(read_written(spark, f"{table_path}/_commits", "run int"))
     if last_intent > last_commit:
         run = last_intent
     else:
         run = last_commit + 1
         pending = arrived.groupBy("batch_file").agg(F.min("fetched_at").alias("arrived_at"))
-        if intents is not None:
-            pending = pending.join(intents.select("batch_file"), "batch_file", "left_anti")
+        pending = pending.join(intents.select("batch_file"), "batch_file", "left_anti")
         if max_files is not None:
             pending = pending.orderBy("arrived_at", "batch_file").limit(max_files)
         pending.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{table_path}/_intents")
-    chosen = spark.read.parquet(f"{table_path}/_intents").where(F.col("run") == run).select("batch_file")
+    chosen = read_written(spark, f"{table_path}/_intents", _INTENT).where(F.col("run") == run).select("batch_file")
     files = arrived.join(chosen, "batch_file", "left_semi")
     count = chosen.count()
     if count:
@@ -145,8 +120,8 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The raw posts table written by `ingest_batch_files`: committed runs only, with the
     batch_file column."""
     schema = StructType(RAW_SCHEMA.fields + [StructField("batch_file", StringType()), StructField("run", IntegerType())])
-    posts = spark.read.schema(schema).parquet(f"{table_path}/posts")
-    commits = spark.read.parquet(f"{table_path}/_commits")
+    posts = read_written(spark, f"{table_path}/posts", schema)
+    commits = read_written(spark, f"{table_path}/_commits", "run int")
     return posts.join(commits, "run", "left_semi").drop("run")
 
 
