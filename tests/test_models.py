@@ -1,10 +1,12 @@
 """Model-based jobs: held-out quality of the classifier and the shape of the other scores."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from trendlens.operators import models
+from trendlens.operators import authenticity, models, sentiment
 from trendlens.operators.clean import clean_posts
 from trendlens.plans import models as pm
 from trendlens.sources import tables
@@ -37,7 +39,7 @@ def test_classifier_ranks_held_out_accounts(spark):
     assert all(0.0 <= s <= 1.0 for s in scores.values())
     held = [r for r in models.latest_labels(reviews).where(F.col("review_id") % 5 == 0).collect()
             if r.username in scores]
-    assert auc([r.label for r in held], [scores[r.username] for r in held]) >= 0.8
+    assert auc([r.label for r in held], [scores[r.username] for r in held]) >= 0.85
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -68,11 +70,58 @@ def test_volume_anomalies_flag_only_the_spike_and_the_drop(spark):
     assert {r[0] for r in flagged} == {9, 15}
 
 
-def test_sentiment_of_made_up_posts(spark):
-    texts = ["Great work, thanks!", "what a SHAME 😡", "good and bad", "a plain post", None, "goodness"]
-    raw = spark.createDataFrame([(i, "T", t) for i, t in enumerate(texts)], "id long, sourcehashtag string, content string")
-    found = {r.id: (r.sentiment, r.label) for r in models.post_sentiment(raw).collect()}
-    assert found == {0: (1.0, "positive"), 1: (-1.0, "negative"), 2: (0.0, "neutral"), 3: (0.0, "neutral"), 4: (None, None), 5: (0.0, "neutral")}
+# Invented words of both moods in four scripts and languages, for the test only.
+MOODS = {
+    "en": ("lovely wonderful brilliant delightful cheerful", "dreadful horrible disgusting miserable shameful", "the film was at our town today and they said it"),
+    "te": ("అద్భుతం సంతోషం ఆనందం బాగుంది", "దారుణం బాధాకరం చెత్త కోపం", "ఈ రోజు మన ఊరిలో సినిమా చూసి వారు చెప్పారు"),
+    "ta": ("அருமை மகிழ்ச்சி சிறப்பு இனிமை", "மோசம் வருத்தம் கோபம் கேவலம்", "இன்று நம் ஊரில் படம் பார்த்து அவர்கள் சொன்னது"),
+    "hi": ("शानदार खुशी बढ़िया सुंदर", "बेकार दुखद घटिया शर्मनाक", "आज हमारे शहर में फिल्म देखकर लोगों ने कहा"),
+}
+
+
+def test_sentiment_of_held_out_posts_without_emoji(spark):
+    draw = random.Random(2)
+
+    def post(lang, good, emoji):
+        moods, filler = MOODS[lang][:2], MOODS[lang][2].split()
+        words = draw.choices(filler, k=8) + draw.choices(moods[0 if good else 1].split(), k=2)
+        draw.shuffle(words)
+        return " ".join(words) + draw.choice("😍👏🎉" if good else "😡👎😢") * emoji
+
+    labelled = [(None, post(lang, good, 1)) for lang in MOODS for good in (True, False) for _ in range(60)]
+    held = [(i, post(lang, good, 0), lang, good) for i, (lang, good) in enumerate((lang, good) for lang in MOODS for good in (True, False) for _ in range(20))]
+    raw = spark.createDataFrame([*labelled, *((i, text) for i, text, _, _ in held), (900, None), (901, "😡"), (902, " ")], "id long, content string").withColumn("sourcehashtag", F.lit("T"))
+    found = {r.id: (r.sentiment, r.label) for r in sentiment.post_sentiment(raw).where("id IS NOT NULL").collect()}
+    for lang in MOODS:
+        right = [(found[i][0] > 0) == good for i, _, of, good in held if of == lang]
+        assert sum(right) / len(right) >= 0.9, lang
+    assert found[900] == (None, None) and found[901] == (-1.0, "negative") and found[902] == (0.0, "neutral")
+
+
+def test_sentiment_without_examples_is_that_of_the_emoji(spark):
+    raw = spark.createDataFrame([(1, "T", "fine 😍"), (2, "T", "fine"), (3, "T", "so so")], "id long, sourcehashtag string, content string")
+    assert {r.id: r.label for r in sentiment.post_sentiment(raw).collect()} == {1: "positive", 2: "neutral", 3: "neutral"}
+    days = sentiment.sentiment_timeline(raw, F.lit("2020-01-02").cast("timestamp")).collect()
+    assert [(str(r.day), r.posts, r.positive, r.negative) for r in days] == [("2020-01-02", 3, 1, 0)]
+
+
+def test_verdict_of_a_planted_campaign(spark):
+    # made up: seven trends of four days, in which people sometimes copy each other; in one, a few accounts do little else
+    draw = random.Random(3)
+    rows = []
+    for trend in range(7):
+        for i in range(400):
+            staged = trend == 2 and draw.random() < 0.6
+            copied = staged or draw.random() < 0.1
+            text = f"copy {draw.randrange(5)} of {trend}" if copied else f"own words {trend} {i}"
+            user = f"t{trend}u{draw.randrange(8 if staged else 150)}"
+            rows.append((f"T{trend}", f"2020-01-0{1 + i % 4} 10:{draw.randrange(60)}:00", text, user, draw.randrange(9), draw.randrange(9) + 5 * staged))
+    posts = spark.createDataFrame(rows, "sourcehashtag string, d string, content string, username string, likeCount long, retweetCount long").withColumn("date", F.to_timestamp("d"))
+    batches = tables.scrape_batches(spark, sf_dir("sf0.001")).limit(0)
+    verdicts = {r.sourcehashtag: r.verdict for r in authenticity.trend_authenticity(posts, batches).collect()}
+    assert verdicts == {f"T{trend}": "inflated" if trend == 2 else "organic" for trend in range(7)}
+    alone = authenticity.trend_authenticity(posts.where("sourcehashtag = 'T2'"), batches).collect()
+    assert [r.verdict for r in alone] == ["organic"]
 
 
 def test_two_groups_joined_by_one_mention_stay_two_communities(spark):
