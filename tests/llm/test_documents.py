@@ -100,7 +100,7 @@ def test_grades(spark):
     texts = [text(i).upper().replace(" ", "!! ") if i % 3 == 1 else text(i) + " idiot" * (i % 3 == 0) for i in range(150)]
     rated = table(spark, texts).selectExpr("doc_id", "text", "CASE doc_id % 3 WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS grade")
     model = grades.fit_grades(rated)
-    assert (model.thresholds[1:] >= model.thresholds[:-1]).all()
+    assert len(model["grade"].thresholds) == 2 and (model["grade"].thresholds[1:] >= model["grade"].thresholds[:-1]).all()
     asked = table(spark, [f"{text(903)} idiot", text(902), None, ""])
     found = {r["doc_id"]: r for r in grades.grade_documents(asked, model).collect()}
     assert found[1]["kept"] and not found[0]["kept"] and found[0]["expected_grade"] < found[1]["expected_grade"]
@@ -108,6 +108,19 @@ def test_grades(spark):
     assert grades.sample_ratings(rated, max_rows=10).count() == 10
 
 
+def test_two_kinds_of_ratings_on_held_out_documents(spark):
+    # made-up ratings: some texts insult, some shout, some do both; most words of these long texts say nothing
+    def text(i):
+        words = prose(i, 200).split()
+        return " ".join(word.upper() + "!!" if i % 3 == 0 and k % 4 == 0 else word for k, word in enumerate(words)) + " idiot" * (i % 5 == 0)
+
+    docs = table(spark, [text(i) for i in range(1000)])
+    rated = docs.where("doc_id < 800").selectExpr("doc_id", "text", "CASE WHEN doc_id % 7 > 0 THEN int(doc_id % 3 > 0) END AS quality", "int(doc_id % 5 > 0) AS decency")
+    found = grades.grade_documents(docs.where("doc_id >= 800"), grades.fit_grades(rated, grade_cols=("quality", "decency"))).collect()
+    assert len(found) == 200
+    assert sum(r["kept"] == (r["doc_id"] % 3 > 0 and r["doc_id"] % 5 > 0) for r in found) >= 194
+
+
 def test_line_templates(spark):
     story = [prose(i, 20).translate(str.maketrans("0123456789", "abcdefghij")) for i in range(6)]
     signature = "This post was written by {} on a very quiet day in our little shop by the sea"

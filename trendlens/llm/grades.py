@@ -4,6 +4,12 @@ One set of weights scores a text; ordered thresholds cut the score into grades.
 above k is sigmoid(score - threshold k), which gives the expected grade and the tail probability that
 selection uses. Features are the words of a text, the shapes of its tokens (letter case, digits and
 symbols) and how much it repeats itself, each counted once.
+
+A long text has thousands of features that say nothing. So each one counts by how much more often it occurs
+above a threshold than below, and not at all where chance may explain the difference.
+
+Ratings of different kinds, such as quality and toxicity, get a model each on the same features; a document is
+kept if all of them put it in the best grade.
 """
 
 from __future__ import annotations
@@ -16,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +33,8 @@ from trendlens.llm.chunks import ChunkTable, slices, texts_of
 SLOTS = 1 << 18
 #: Most rated documents that a fit uses, chosen by a hash of their ids.
 MAX_RATED = 20_000
+#: Standard errors by which a feature's log-odds must differ from zero to count.
+LEAST_ERRORS = 2.0
 
 _EDGES = re.compile(r"^\W+|\W+$")
 _RUNS = [(re.compile(r"[^\W\d_]+"), lambda run: "A" if run[0].isupper() and len(run[0]) > 1 else "a"), (re.compile(r"\d+"), "9")]
@@ -71,25 +80,63 @@ class GradeModel:
         return 1 / (1 + np.exp(self.thresholds - score))
 
 
-def fit_grades(rated: DataFrame, text_col: str = "text", grade_col: str = "grade", steps: int = 120) -> GradeModel:
-    """Fit on rated texts with grades 0, 1, ...; rows with a null grade don't count.
+def fit_grades(rated: DataFrame, text_col: str = "text", grade_cols: tuple[str, ...] = ("grade",), steps: int = 120) -> dict[str, GradeModel]:
+    """One model per column of grades 0, 1, ...; a null grade doesn't count.
 
-    Their feature lists come to the driver, so bound the rows (see `sample_ratings`).
+    What comes to the driver is a count per slot and grade, then for each text the slots that count. So bound the
+    rows (see `sample_ratings`); the length of the texts doesn't matter.
     """
-    source = rated.select(F.col(grade_col).cast("int").alias("grade"), F.col(text_col).cast("string").alias("text")).dropna(subset=["grade"])
+    source = rated.select(F.col(text_col).cast("string").alias("text"), *(F.col(c).cast("int").alias(c) for c in grade_cols))
+    source = source.dropna("all", subset=list(grade_cols))
+
+    def count(batches):
+        totals: dict[tuple[str, int], np.ndarray] = {}
+        for batch in slices(batches, sized=0):
+            columns = [batch.column(c).to_pylist() for c in grade_cols]
+            for found, *grades in zip(features(texts_of(batch.column(0))), *columns, strict=True):
+                for name, grade in zip(grade_cols, grades, strict=True):
+                    if grade is not None:
+                        total = totals.setdefault((name, grade), np.zeros(SLOTS + 1, np.int64))
+                        total[found] += 1
+                        total[SLOTS] += 1
+        for (name, grade), total in totals.items():
+            slots = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(slots)), pa.array([grade] * len(slots), pa.int32()), pa.array(slots), pa.array(total[slots])], ["rating", "grade", "slot", "n"])
+
+    counted = source.mapInArrow(count, "rating string, grade int, slot long, n long").groupBy("rating", "grade", "slot").agg(F.sum("n").alias("n")).toPandas()
+    scales = {}
+    for name in grade_cols:
+        own = counted[counted["rating"] == name]
+        counts = np.zeros((max(2, own["grade"].max() + 1 if len(own) else 0), SLOTS + 1))
+        counts[own["grade"], own["slot"]] = own["n"]
+        scales[name] = feature_scales(counts)
+    useful = np.any([scale > 0 for scale in scales.values()], axis=0)
 
     def extract(batches):
-        for batch in slices(batches):
-            slots = [f.astype(np.int32) for f in features(texts_of(batch.column(1)))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(slots, pa.list_(pa.int32()))], ["grade", "slots"])
-
-    table = source.mapInArrow(extract, "grade int, slots array<int>").toArrow()
-    grades = table["grade"].to_numpy()
-    lists = table["slots"].combine_chunks()
-    return _fit(grades, lists.flatten().to_numpy(), lists.value_lengths().to_numpy(zero_copy_only=False), steps)
-
-
-def _fit(grades: np.ndarray, slots: np.ndarray, lengths: np.ndarray, steps: int = 120, decay: float = 1e-4) -> GradeModel:
+        for batch in slices(batches, sized=0):
+            slots = [f[useful[f]].astype(np.int32) for f in features(texts_of(batch.column(0)))]
+            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.list_(pa.int32())), *batch.columns[1:]], ["slots", *grade_cols])
+
+    table = source.mapInArrow(extract, T.StructType([T.StructField("slots", T.ArrayType(T.IntegerType())), *source.schema.fields[1:]])).toArrow()
+    models = {}
+    for name, scale in scales.items():
+        known = table.filter(pc.is_valid(table[name]))
+        lists = known["slots"].combine_chunks()
+        models[name] = _fit(known[name].to_numpy(), lists.flatten().to_numpy(), lists.value_lengths().to_numpy(zero_copy_only=False), scale, steps)
+    return models
+
+
+def feature_scales(counts: np.ndarray) -> np.ndarray:
+    """How much each slot counts, given the texts per grade that have it; the last column has all texts."""
+    scales = np.zeros(SLOTS)
+    for threshold in range(1, len(counts)):
+        above, below = counts[threshold:].sum(0) + 1, counts[:threshold].sum(0) + 1
+        odds = np.abs(np.log(above[:-1] / (above[-1] + 1)) - np.log(below[:-1] / (below[-1] + 1)))
+        scales = np.maximum(scales, odds - LEAST_ERRORS * np.sqrt(1 / above[:-1] + 1 / below[:-1]))
+    return scales
+
+
+def _fit(grades: np.ndarray, slots: np.ndarray, lengths: np.ndarray, scales: np.ndarray, steps: int = 120, decay: float = 1e-4) -> GradeModel:
     """Minimise the mean log loss of all 'above grade k' questions with Adam."""
     n_thresholds = max(1, int(grades.max())) if len(grades) else 1
     weights, thresholds = np.zeros(SLOTS), np.linspace(-1, 1, n_thresholds) if n_thresholds > 1 else np.zeros(1)
@@ -103,15 +150,15 @@ def _fit(grades: np.ndarray, slots: np.ndarray, lengths: np.ndarray, steps: int
     first = [np.zeros(SLOTS), np.zeros(n_thresholds)]
     second = [np.zeros(SLOTS), np.zeros(n_thresholds)]
     for step in range(1, steps + 1):
-        score = np.bincount(rows, weights[slots], len(grades))
+        score = np.bincount(rows, (weights * scales)[slots], len(grades))
         error = balance * (1 / (1 + np.exp(np.clip(thresholds - score[:, None], -50, 50))) - above) / len(grades)
-        slopes = [np.bincount(slots, error.sum(1)[rows], SLOTS) + decay * weights / len(grades), -error.sum(0)]
+        slopes = [scales * np.bincount(slots, error.sum(1)[rows], SLOTS) + decay * weights, -error.sum(0)]
         for values, slope, mean, square in zip((weights, thresholds), slopes, first, second, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             values -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         thresholds.sort()
-    return GradeModel(weights, thresholds)
+    return GradeModel(weights * scales, thresholds)
 
 
 def sample_ratings(ratings: DataFrame, id_col: str = "doc_id", max_rows: int = MAX_RATED) -> DataFrame:
@@ -119,19 +166,26 @@ def sample_ratings(ratings: DataFrame, id_col: str = "doc_id", max_rows: int = M
     return ratings.orderBy(F.xxhash64(id_col), *ratings.columns).limit(max_rows)
 
 
-def grade_documents(docs: DataFrame, model: GradeModel, min_tail: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: `id_col`, `expected_grade`, `p_top` (chance of the best grade) and `kept`.
+def grade_documents(docs: DataFrame, models: dict[str, GradeModel], min_tail: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document: `id_col`, for each model `expected_<name>` (grade) and `top_<name>` (chance of the best one), and `kept`.
 
-    Documents with `p_top` of at least `min_tail` are kept. An empty or null text is graded by its lack
+    Documents are kept if all these chances are at least `min_tail`. An empty or null text is graded by its lack
     of words, like any other; repeated rows stay.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def grade(batches):
         for batch in slices(batches):
-            above = np.array([model.above(model.weights[f].sum()) for f in features(texts_of(batch.column(1)))])
-            columns = [batch.column(0), pa.array(above.sum(1)), pa.array(above[:, -1]), pa.array(above[:, -1] >= min_tail)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "expected_grade", "p_top", "kept"])
-
-    schema = T.StructType([source.schema["id"]]).add("expected_grade", T.DoubleType()).add("p_top", T.DoubleType()).add("kept", T.BooleanType())
+            found = list(features(texts_of(batch.column(1))))
+            columns, kept = [], np.ones(len(found), bool)
+            for model in models.values():
+                above = np.array([model.above(model.weights[f].sum()) for f in found])
+                columns += [pa.array(above.sum(1)), pa.array(above[:, -1])]
+                kept &= above[:, -1] >= min_tail
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, pa.array(kept)], schema.names)
+
+    schema = T.StructType([source.schema["id"]])
+    for name in models:
+        schema = schema.add(f"expected_{name}", T.DoubleType()).add(f"top_{name}", T.DoubleType())
+    schema = schema.add("kept", T.BooleanType())
     return source.mapInArrow(grade, schema).withColumnRenamed("id", id_col)

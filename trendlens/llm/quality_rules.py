@@ -3,7 +3,8 @@
 Every document gets counts of its words, symbols, repeated lines and repeated phrases. A few rules hold
 everywhere. For the others, quantile sketches of each measure are built per language and source and
 merged per language; a document fails where a measure lies far above what is usual in its group. What
-is usual is the median and upper quartile, so a group without outliers loses nothing.
+is usual is the median and upper quartile, so a group without outliers loses nothing. A small group says little
+about what is usual, so its thresholds are drawn towards those of its language, the more the smaller it is.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from trendlens.llm.arrays import let, split_words
 from trendlens.session import work_dir
 
 MIN_WORDS = 50
-#: Documents that a group needs for thresholds of its own; a smaller one takes its language's.
-MIN_GROUP = 200
+#: A group of so many documents has as much say in its thresholds as its language; the say grows smoothly with it.
+EVEN_GROUP = 200
 #: A threshold lies this many times the upper half-spread above the upper quartile...
 SPREADS = 4.0
 #: ...and at least this far above it, per measure (all are shares from 0 to 1).
@@ -107,8 +108,10 @@ def adaptive_thresholds(measured: DataFrame) -> DataFrame:
     by_language = sketches.groupBy(F.col("lang").alias("whole_lang")).agg(*(F.kll_merge_agg_double(name).alias(f"whole_{name}") for name in LEAST_DISTANCE))
     limits = []
     for name, least in LEAST_DISTANCE.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"whole_{name}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.5, 0.75))
+        own = F.col("n") / (F.col("n") + EVEN_GROUP)
+        middle, upper = (
+            own * F.kll_sketch_get_quantile_double(name, F.lit(rank)) + (1 - own) * F.kll_sketch_get_quantile_double(f"whole_{name}", F.lit(rank)) for rank in (0.5, 0.75)
+        )
         limits.append((upper + F.greatest(SPREADS * (upper - middle), F.lit(least))).alias(f"max_{name}"))
     joined = sketches.join(by_language, F.col("lang").eqNullSafe(F.col("whole_lang")))
     return joined.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits)

@@ -78,12 +78,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Expected grade of every document from ratings: 0 toxic, 1 poor, 2 good; good ones are kept."""
+    """Expected quality and decency of every document, learned from ratings; those good at both are kept."""
     docs = _table(spark, tables_dir, "documents")
-    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
-    ratings = _table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade")).dropna()
+    ratings = _table(spark, tables_dir, "labels").select("doc_id", "quality", (1 - F.col("toxic")).alias("decency")).dropna("all", subset=["quality", "decency"])
     rated = docs.select("doc_id", "text").join(F.broadcast(grades.sample_ratings(ratings)), "doc_id")
-    return grades.grade_documents(docs, grades.fit_grades(rated))
+    return grades.grade_documents(docs, grades.fit_grades(rated, grade_cols=("quality", "decency")))
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
