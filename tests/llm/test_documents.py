@@ -201,7 +201,7 @@ def test_pseudonyms_keep_formats_and_links(spark):
     found = {r["doc_id"]: r["text"] for r in pseudonyms.pseudonymize_documents(docs, "key").collect()}
     hidden = [found[i] for i in range(6)]
     assert not set(hidden) & set(values)
-    for pattern, text in zip([r"\d{16}", r"\+1 \(\d{3}\) \d{3}-\d{4}", r"(\d{1,3}\.){3}\d{1,3}", r"(19|20)\d\d-\d\d-\d\d", r"\w{7}@mail.example.com", r'token = "\w{40}"'], hidden, strict=True):
+    for pattern, text in zip([r"\d{16}", r"\+1 \(\d{3}\) \d{3}-\d{4}", r"(\d{1,3}\.){3}\d{1,3}", r"(19|20)\d\d-\d\d-\d\d", r"\w{3}\.\w{3}@mail.example.com", r'token = "\w{40}"'], hidden, strict=True):
         assert re.fullmatch(pattern, text)
     assert _luhn(hidden[0])
     assert [found[6 + i] for i in range(5)] == kept
@@ -222,9 +222,40 @@ def test_pseudonyms_of_other_forms(spark):
         assert re.fullmatch(f"x {form}, y", text) and value not in text, (value, text)
 
 
+def _iban_rest(iban):
+    plain = iban.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def test_pseudonyms_of_accounts_addresses_and_written_dates(spark):
+    # all values are made up for the test
+    forms = {
+        "123-45-6789": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d", "GB82WEST12345698765432": r"GB\d\dWEST\d{14}",
+        "2001:db8::8a2e:370:7334": r"[0-9a-f]{4}(:[0-9a-f]{4}){7}", "2001:0DB8:0:0:0:8a2e:0370:7334": r"[0-9a-f]{4}(:[0-9a-f]{4}){7}",
+        "3 May 1984": r"\d\d? [A-Z][a-z]{2} (19|20)\d\d", "December 24, 2020": r"[A-Z][a-z]{2,8} \d\d?, (19|20)\d\d",
+    }
+    kept = ["666-45-6789", "DE88 3704 0044 0532 0130 00", "std::vector", "12:30:45", "31 February 1984", "May 1984"]
+    docs = table(spark, [f"x {value}, y" for value in [*forms, *kept]])
+    hidden = pseudonyms.pseudonymize_documents(docs, "a key that no plan shows")
+    assert "a key that" not in hidden._jdf.queryExecution().toString()
+    found = [r["text"] for r in hidden.orderBy("doc_id").collect()]
+    for (value, form), text in zip(forms.items(), found, strict=False):
+        assert re.fullmatch(f"x {form}, y", text) and value not in text, (value, text)
+    assert [_iban_rest(found[i][2:-3]) for i in (1, 2)] == [1, 1] and found[3] == found[4]
+    assert found[len(forms) :] == [f"x {value}, y" for value in kept]
+
+
+def test_names_of_different_people_stay_different(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [a + b for a in letters for b in letters] + list(letters) + ["x" * 30 + a for a in letters] + ["a.b", "ab.", "_"]
+    hidden = pseudonyms.pseudonymize_documents(table(spark, [f"{name}@mail.example.com" for name in names]), "key")
+    found = {r["text"] for r in hidden.collect()}
+    assert len(found) == len(names) and all(re.fullmatch(r"[\w.]+@mail.example.com", text) for text in found)
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(17 * 43).selectExpr("id % 17 AS a", "id DIV 17 AS b")
-    moved = pairs.select(pseudonyms.feistel(pairs["a"], pairs["b"], 17, 43, "key", "test").alias("p")).select("p.*").distinct()
+    moved = pairs.select(pseudonyms.feistel(pairs["a"], pairs["b"], 17, 43, F.lit("key"), "test").alias("p")).select("p.*").distinct()
     assert moved.where("left BETWEEN 0 AND 16 AND right BETWEEN 0 AND 42").count() == 17 * 43
 
 
