@@ -90,25 +90,28 @@ def fit_grades(rated: DataFrame, text_col: str = "text", grade_cols: tuple[str,
     source = source.dropna("all", subset=list(grade_cols))
 
     def count(batches):
-        totals: dict[tuple[str, int], np.ndarray] = {}
+        totals: dict[tuple[int, int], np.ndarray] = {}
         for batch in slices(batches, sized=0):
             columns = [batch.column(c).to_pylist() for c in grade_cols]
             for found, *grades in zip(features(texts_of(batch.column(0))), *columns, strict=True):
-                for name, grade in zip(grade_cols, grades, strict=True):
+                for rating, grade in enumerate(grades):
                     if grade is not None:
-                        total = totals.setdefault((name, grade), np.zeros(SLOTS + 1, np.int64))
+                        total = totals.setdefault((rating, grade), np.zeros(SLOTS + 1, np.int64))
                         total[found] += 1
                         total[SLOTS] += 1
-        for (name, grade), total in totals.items():
+        for (rating, grade), total in totals.items():
             slots = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(slots)), pa.array([grade] * len(slots), pa.int32()), pa.array(slots), pa.array(total[slots])], ["rating", "grade", "slot", "n"])
+            columns = [*(np.full(len(slots), value, np.int32) for value in (rating, grade)), slots.astype(np.int32), total[slots]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["rating", "grade", "slot", "n"])
 
-    counted = source.mapInArrow(count, "rating string, grade int, slot long, n long").groupBy("rating", "grade", "slot").agg(F.sum("n").alias("n")).toPandas()
+    parts = source.mapInArrow(count, "rating int, grade int, slot int, n long")
+    counted = parts.groupBy("rating", "grade", "slot").agg(F.sum("n").alias("n")).toArrow()
+    ratings, grades, slots, n = (column.to_numpy() for column in counted.columns)
     scales = {}
-    for name in grade_cols:
-        own = counted[counted["rating"] == name]
-        counts = np.zeros((max(2, own["grade"].max() + 1 if len(own) else 0), SLOTS + 1))
-        counts[own["grade"], own["slot"]] = own["n"]
+    for rating, name in enumerate(grade_cols):
+        own = ratings == rating
+        counts = np.zeros((max(2, grades[own].max(initial=0) + 1), SLOTS + 1))
+        counts[grades[own], slots[own]] = n[own]
         scales[name] = feature_scales(counts)
     useful = np.any([scale > 0 for scale in scales.values()], axis=0)
 
