@@ -8,7 +8,7 @@ import pytest
 from conftest import sf_dir
 from oracle import assert_same, duck
 
-MODULES = ["cleaning", "hashtags", "metrics", "duplicates", "audience", "activity", "archive", "batches", "streaming", "similarity", "graph"]
+MODULES = ["cleaning", "hashtags", "metrics", "duplicates", "audience", "activity", "archive", "batches", "streaming", "similarity", "graph", "networks", "warehouse"]
 
 
 def _cases():

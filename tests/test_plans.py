@@ -10,15 +10,16 @@ import pytest
 from conftest import sf_dir
 from trendlens.operators import metrics as m
 from trendlens.plans import (
-    activity, archive, audience, batches, cleaning, duplicates, graph, hashtags, metrics, models, similarity,
+    activity, archive, audience, batches, cleaning, duplicates, graph, hashtags, metrics, models, networks, similarity,
+    warehouse,
 )
 from trendlens.plans.common import clean
 
-MODULES = [activity, archive, audience, batches, cleaning, duplicates, graph, hashtags, metrics, models, similarity]
+MODULES = [activity, archive, audience, batches, cleaning, duplicates, graph, hashtags, metrics, models, networks, similarity, warehouse]
 
 # The pair list of every trend with every other comes from the per-trend size table (one
 # row per trend), so its nested-loop join is bounded by the number of trends squared.
-NESTED_LOOP_ALLOWED = {"all_pairs_audience_overlap", "trend_authenticity_score"}
+NESTED_LOOP_ALLOWED = {"all_pairs_audience_overlap"}
 
 # A window whose specification starts with an ordering has no partition keys.
 GLOBAL_WINDOW = re.compile(r"windowspecdefinition\([^,()]+ (?:ASC|DESC)")

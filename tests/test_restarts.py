@@ -26,6 +26,7 @@ JOBS = {
     "latest_engagement": ("scrape_batches", jobs.start_latest_engagement, jobs.read_latest_engagement, ps.STREAMING_LATEST_ENGAGEMENT_SQL),
     "windowed_volume": ("scrape_batches", jobs.start_windowed_volume, jobs.read_windowed_volume, ps.STREAMING_WINDOWED_VOLUME_SQL),
     "dedup_ingest": ("scrape_batches", jobs.start_dedup_ingest, jobs.read_dedup_ingest, ps.STREAMING_DEDUP_INGEST_SQL),
+    "account_sessions": ("scrape_batches", jobs.start_account_sessions, jobs.read_account_sessions, ps.STREAMING_ACCOUNT_SESSIONS_SQL),
     "duplicate_alerts": ("post_dumps", jobs.start_duplicate_alerts, jobs.read_duplicate_state, ps.STREAMING_DUPLICATE_ALERTS_SQL),
 }
 

@@ -8,6 +8,7 @@ from trendlens.functions.text import (
     fold_spaces,
     last_path_segment,
     link_domains,
+    links,
     mentioned_handles,
     normalize_text,
     tokenize,
@@ -15,7 +16,7 @@ from trendlens.functions.text import (
 )
 
 __all__ = [
-    "blank_to_null", "client_name", "fold_spaces", "hashtag_list", "last_path_segment", "link_domains", "list_text",
+    "blank_to_null", "client_name", "fold_spaces", "hashtag_list", "last_path_segment", "link_domains", "links", "list_text",
     "mentioned_handles", "millis_to_text", "millis_to_timestamp", "normalize_text",
     "parse_post_date", "tokenize", "whole_seconds", "word_set",
 ]

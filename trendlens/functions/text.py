@@ -76,10 +76,14 @@ def mentioned_handles(c: str | Column) -> Column:
     return F.transform(F.regexp_extract_all(_col(c), F.lit(MENTION_PATTERN), 1), F.lower)
 
 
+def links(c: str | Column) -> Column:
+    """The links in a text as written, one element per occurrence."""
+    return F.regexp_extract_all(_col(c), F.lit(LINK_PATTERN), 0)
+
+
 def link_domains(c: str | Column) -> Column:
     """Lower-cased web domains of the links in a text, one element per occurrence."""
-    links = F.regexp_extract_all(_col(c), F.lit(LINK_PATTERN), 0)
-    return F.transform(links, lambda u: F.lower(F.regexp_extract(u, LINK_DOMAIN_PATTERN, 1)))
+    return F.transform(links(c), lambda u: F.lower(F.regexp_extract(u, LINK_DOMAIN_PATTERN, 1)))
 
 
 # The client application sits between the first '>' and the following '</a>' of an anchor.

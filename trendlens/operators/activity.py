@@ -242,3 +242,28 @@ def distinctive_words(raw: DataFrame, k: int = 20) -> DataFrame:
         F.coalesce(F.try_divide(F.col("everywhere") - F.col("posts"), others), F.lit(0.0)).alias("other_share"))
     return top_k(shares, [F.desc(F.col("share") - F.col("other_share")), F.asc("word")], k).select(
         TREND, "rank", "word", "posts", "share", "other_share")
+
+
+def turning_points(posts: DataFrame, least: float = 10.0, drift: float = 0.5) -> DataFrame:
+    """Hours from which a trend's posting rate is lastingly above or below that of the day before.
+
+    Every hour is compared with the same hour a day earlier, so a daily rhythm doesn't show, and on the scale of
+    square roots, where random counts vary alike at any volume. Differences beyond `drift` add up for as long as they
+    point one way; a run whose sum reaches `least` is a turning point. Columns: sourcehashtag, hour (its
+    first), direction (up or down), strength (its greatest sum).
+    """
+    hour = F.floor(F.unix_seconds("date") / 3600)
+    counts = posts.where(F.col("date").isNotNull()).groupBy(TREND, hour.alias("h")).agg(F.count(F.lit(1)).alias("n"))
+    hours = counts.groupBy(TREND).agg(F.explode(F.sequence(F.min("h"), F.max("h"))).alias("h"))
+    # from here on there is one row per trend and hour
+    by_hour = Window.partitionBy(TREND).orderBy("h")
+    series = hours.join(counts, [TREND, "h"], "left").withColumn("root", F.sqrt(2 * F.coalesce("n", F.lit(0))))
+    steps = series.withColumn("step", F.col("root") - F.lag("root", 24).over(by_hour)).where(F.col("step").isNotNull())
+    both = steps.select(TREND, "h", F.explode(F.create_map(F.lit("up"), F.col("step"), F.lit("down"), -F.col("step"))).alias("direction", "step"))
+    in_order = Window.partitionBy(TREND, "direction").orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # a sum that restarts at zero is the plain sum less its lowest value so far
+    summed = both.withColumn("total", F.sum(F.col("step") - drift).over(in_order))
+    level = summed.withColumn("value", F.col("total") - F.least(F.lit(0.0), F.min("total").over(in_order)))
+    runs = level.withColumn("run", F.count_if(F.col("value") < 1e-6).over(in_order)).where(F.col("value") >= 1e-6)
+    found = runs.groupBy(TREND, "direction", "run").agg(F.min("h").alias("h"), F.max("value").alias("strength")).where(F.col("strength") >= least)
+    return found.select(TREND, F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "direction", "strength")

@@ -9,7 +9,9 @@ driver are per-iteration counts or sums used to decide whether to stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions import last_path_segment, mentioned_handles, normalize_text, parse_post_date
@@ -75,19 +77,21 @@ def coposting_components(raw: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(F.col("node").alias("username"), "component", "component_size")
 
 
-def reply_thread_depth(raw: DataFrame) -> DataFrame:
-    """Depth and root of every post in its reply thread, by pointer jumping.
+def reply_parent() -> Column:
+    """The id of the post that a raw row answers, NULL for none."""
+    return F.when(F.col("inReplyToTweetId").rlike(r"^[0-9]+$"), F.col("inReplyToTweetId").try_cast("bigint"))
+
+
+def positions_in_trees(posts: DataFrame) -> DataFrame:
+    """Depth and root of every post, given its `id` and `parent`, by pointer jumping.
 
-    A post without parent has depth 0 and is its own root; a post whose parent is not in
-    the archive has depth 1 and that parent as root (root_known false); otherwise depth is
-    the parent's plus one. Each round, an unresolved post adds its pointer's distance and
-    jumps to its pointer's pointer, so depth d resolves in about log2(d) rounds. Posts
-    whose parent chain ends in a cycle never resolve and get NULLs.
+    A post without parent has depth 0 and is its own root; a post whose parent is not among the posts has depth 1
+    and that parent as root (root_known false); otherwise depth is the parent's plus one. Each round, an
+    unresolved post adds its pointer's distance and jumps to its pointer's pointer, so depth d resolves in about
+    log2(d) rounds, and only unresolved posts are written again. Posts whose parent chain ends in a cycle never
+    resolve and get NULLs.
     """
-    spark = raw.sparkSession
-    ensure_checkpoint_dir(spark)
-    parent = F.when(F.col("inReplyToTweetId").rlike(r"^[0-9]+$"), F.col("inReplyToTweetId").try_cast("bigint"))
-    posts = raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(parent).alias("parent"))
+    ensure_checkpoint_dir(posts.sparkSession)
     ids = posts.select(F.col("id").alias("parent"), F.lit(True).alias("known"))
     start = posts.join(ids, "parent", "left").select(
         "id",
@@ -96,14 +100,10 @@ def reply_thread_depth(raw: DataFrame) -> DataFrame:
         F.when(F.col("parent").isNull(), F.lit(True)).when(F.col("known").isNull(), F.lit(False)).alias("root_known"),
         F.when(F.col("known").isNotNull(), F.col("parent")).alias("ptr"),
         F.lit(1).alias("dist"),
-    )
-    state = start.checkpoint()
+    ).checkpoint()
+    settled, open_ = [start.where(F.col("depth").isNotNull())], start.where(F.col("depth").isNull())
     while True:
-        resolved = state.where(F.col("depth").isNotNull())
-        open_ = state.where(F.col("depth").isNull())
-        target = state.select(
-            F.col("id").alias("ptr"), F.col("root").alias("t_root"), F.col("depth").alias("t_depth"),
-            F.col("root_known").alias("t_known"), F.col("ptr").alias("t_ptr"), F.col("dist").alias("t_dist"))
+        target = reduce(DataFrame.union, [*settled, open_]).toDF("ptr", "t_root", "t_depth", "t_known", "t_ptr", "t_dist")
         stepped = open_.join(target, "ptr").select(
             "id",
             F.col("t_root").alias("root"),
@@ -111,12 +111,47 @@ def reply_thread_depth(raw: DataFrame) -> DataFrame:
             F.col("t_known").alias("root_known"),
             F.when(F.col("t_depth").isNull(), F.col("t_ptr")).alias("ptr"),
             F.when(F.col("t_depth").isNull(), F.col("dist") + F.col("t_dist")).otherwise(F.col("dist")).alias("dist"),
-        )
-        state = resolved.unionByName(stepped).checkpoint()
-        newly = state.where(F.col("depth").isNotNull()).count() - resolved.count()
-        if newly == 0:
+        ).checkpoint()
+        newly = stepped.where(F.col("depth").isNotNull())
+        if newly.isEmpty():
             break
-    return state.select("id", F.col("depth").cast("int").alias("depth"), F.col("root").alias("root_id"), "root_known")
+        settled.append(newly)
+        open_ = stepped.where(F.col("depth").isNull())
+    return reduce(DataFrame.union, [*settled, open_]).select("id", F.col("depth").cast("int").alias("depth"), F.col("root").alias("root_id"), "root_known")
+
+
+def reply_thread_depth(raw: DataFrame) -> DataFrame:
+    """Depth and root of every post in its reply thread (see `positions_in_trees`)."""
+    return positions_in_trees(raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(reply_parent()).alias("parent")))
+
+
+def post_cascades(raw: DataFrame) -> DataFrame:
+    """How far every starting post spread through replies and quotes.
+
+    A post hangs on the one it answers, else on the one it quotes; posts on or below a cycle are left out. Columns,
+    per root with answers: root_id, root_known, replies, quotes, max_depth, max_width (most answers at one
+    depth), accounts, half_minutes (from the root to the answer in the middle of the dated ones).
+    """
+    quoted = F.nullif(F.regexp_extract("quotedTweet", r"/status/([0-9]+)\z", 1), F.lit("")).try_cast("bigint")
+    rows = raw.where(F.col("id").isNotNull()).select("id", "username", reply_parent().alias("answered"), quoted.alias("quoted"), F.unix_micros(parse_post_date("date")).alias("at"))
+    posts = rows.groupBy("id").agg(F.min("answered").alias("answered"), F.min("quoted").alias("quoted"), F.min("at").alias("at")).checkpoint()
+    places = positions_in_trees(posts.select("id", F.coalesce("answered", "quoted").alias("parent"))).where(F.col("depth") > 0)
+    answers = places.join(posts, "id").checkpoint()
+    count = F.count(F.lit(1))
+    # a viral post's answers are folded by depth, account and date before they meet
+    levels = answers.groupBy("root_id", "root_known", "depth").agg(count.alias("n"), F.count("answered").alias("replies"))
+    shape = levels.groupBy("root_id", "root_known").agg(
+        F.sum("replies").alias("replies"), (F.sum("n") - F.sum("replies")).alias("quotes"), F.max("depth").alias("max_depth"), F.max("n").alias("max_width"))
+    named = answers.select("id", "root_id").join(rows.where(F.col("username").isNotNull()).select("id", "username"), "id")
+    accounts = named.select("root_id", "username").distinct().groupBy("root_id").agg(count.alias("accounts"))
+    dates = answers.where(F.col("at").isNotNull()).groupBy("root_id", "at").agg(count.alias("n"))
+    in_order = Window.partitionBy("root_id").orderBy("at")
+    upto = dates.select("root_id", "at", F.sum("n").over(in_order).alias("upto"), F.sum("n").over(Window.partitionBy("root_id")).alias("dated"))
+    middle = upto.where(2 * F.col("upto") >= F.col("dated")).groupBy("root_id").agg(F.min("at").alias("half"))
+    start = posts.select(F.col("id").alias("root_id"), F.col("at").alias("started"))
+    found = shape.join(accounts, "root_id", "left").join(middle, "root_id", "left").join(start, "root_id", "left")
+    half = (F.col("half") - F.col("started")) / 60_000_000
+    return found.select("root_id", "root_known", "replies", "quotes", "max_depth", "max_width", F.coalesce("accounts", F.lit(0).cast("long")).alias("accounts"), half.alias("half_minutes"))
 
 
 def amplification_edges(raw: DataFrame) -> DataFrame:

@@ -90,6 +90,11 @@ def trend_distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.distinctive_words(raw_posts(spark, tables_dir))
 
 
+def trend_turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a trend's posting rate changes lastingly, whatever its daily rhythm."""
+    return act.turning_points(clean(spark, tables_dir))
+
+
 ACCOUNT_ACTIVITY_PROFILE_SQL = f"""WITH {SQL_CLEAN_POSTS_CTE},
 shared AS (SELECT sourcehashtag, content FROM clean WHERE content IS NOT NULL
            GROUP BY sourcehashtag, content HAVING count(DISTINCT username) >= 2),

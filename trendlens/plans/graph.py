@@ -42,6 +42,27 @@ def account_graph_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_graph_export(spark, raw_posts(spark, tables_dir), work_dir(spark, "account_graph"))["edges"]
 
 
+def post_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, depth, width and speed of the spread of every starting post through replies and quotes."""
+    return g.post_cascades(raw_posts(spark, tables_dir))
+
+
+POST_CASCADES_SQL = rf"""WITH RECURSIVE r AS (
+  SELECT id, username, {SQL_PARSE_DATE} AS d, CASE WHEN regexp_full_match(inReplyToTweetId, '[0-9]+') THEN TRY_CAST(inReplyToTweetId AS BIGINT) END AS reply,
+    TRY_CAST(nullif(regexp_extract(quotedTweet, '/status/([0-9]+)$', 1), '') AS BIGINT) AS quote
+  FROM post_dumps WHERE id IS NOT NULL),
+p AS (SELECT id, min(d) AS d, min(reply) AS reply, coalesce(min(reply), min(quote)) AS parent FROM r GROUP BY id),
+t AS (
+  SELECT id, CASE WHEN parent IS NULL THEN 0 ELSE 1 END AS depth, coalesce(parent, id) AS root, parent IS NULL AS known
+  FROM p WHERE parent IS NULL OR parent NOT IN (SELECT id FROM p)
+  UNION ALL SELECT p.id, t.depth + 1, t.root, t.known FROM p JOIN t ON p.parent = t.id),
+a AS (SELECT t.*, p.d, p.reply FROM t JOIN p USING (id) WHERE depth > 0)
+SELECT root AS root_id, any_value(known) AS root_known, count(reply)::BIGINT AS replies, (count(*) - count(reply))::BIGINT AS quotes, max(depth)::INT AS max_depth,
+  (SELECT max(n) FROM (SELECT count(*) AS n FROM a b WHERE b.root = a.root GROUP BY b.depth))::BIGINT AS max_width,
+  (SELECT count(DISTINCT username) FROM r JOIN a b USING (id) WHERE b.root = a.root)::BIGINT AS accounts,
+  (epoch_us(quantile_disc(d, 0.5)) - epoch_us((SELECT d FROM p WHERE p.id = a.root))) / 60e6 AS half_minutes
+FROM a GROUP BY root"""
+
 ACCOUNT_GRAPH_EXPORT_SQL = rf"""WITH p AS (
   SELECT id, lower(username) AS source, {SQL_PARSE_DATE} AS d, content, inReplyToUser, quotedTweet
   FROM post_dumps WHERE id IS NOT NULL AND username IS NOT NULL),
