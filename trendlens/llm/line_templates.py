@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.arrays import let, split_words
-from trendlens.session import work_dir
+from trendlens.session import ensure_checkpoint_dir, work_dir
 
 #: Documents from which on an exact copy, a line with other numbers and one with other names are boilerplate.
 MIN_DOCUMENTS = 2
@@ -84,7 +84,9 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_col:
     entries = spark.read.parquet(path)
     per_document = entries.groupBy("template", "id").agg(F.min("documents").alias("enough"))
     counted = per_document.groupBy("template").agg(F.count("id").alias("n"), F.min("enough").alias("enough"), F.min("id").alias("first"))
-    recurring = counted.where(F.col("n") >= F.greatest("enough", F.lit(min_documents))).select("template", "first")
+    ensure_checkpoint_dir(spark)
+    # Spark splits a very common template's lines among tasks only if the other side of the join is stored
+    recurring = counted.where(F.col("n") >= F.greatest("enough", F.lit(min_documents))).select("template", "first").checkpoint()
     leaves = entries.join(recurring, "template").groupBy("id", "line").agg(F.min_by("first", "level").alias("first"))
     found = leaves.where(F.col("id") != F.col("first"))
     return found.groupBy("id").agg(F.sort_array(F.collect_set("line")).alias("lines")).withColumnRenamed("id", id_col)
