@@ -129,6 +129,9 @@ def synchronized_copies(
     base = posts.where(
         F.col("content").isNotNull() & F.col(account_col).isNotNull() & F.col("date").isNotNull()
     ).select(TREND, "content", F.col(account_col).alias("acct"), "date")
+    # most texts have one author and need no sweep
+    authors = base.select(TREND, "content", "acct").distinct().groupBy(TREND, "content").agg(F.count(F.lit(1)).alias("accounts"))
+    base = base.join(authors.where(F.col("accounts") >= min_accounts), [TREND, "content"])
     key = [TREND, "content", "acct"]
     stamps = base.select(*key, F.unix_micros("date").alias("us")).distinct().withColumn(
         "slice", F.floor(F.col("us") / slice_us))
@@ -173,8 +176,7 @@ def synchronized_copies(
         .groupBy(TREND, "content").agg(F.max("active").alias("max_accounts_60s"))
         .where(F.col("max_accounts_60s") >= min_accounts)
     )
-    summary = base.groupBy(TREND, "content").agg(
-        F.min("date").alias("first_post"), F.count_distinct("acct").alias("accounts"))
+    summary = base.groupBy(TREND, "content", "accounts").agg(F.min("date").alias("first_post"))
     return peak.join(summary, [TREND, "content"]).select(
         TREND, "content", F.col("max_accounts_60s").cast("bigint").alias("max_accounts_60s"),
         "first_post", "accounts")
@@ -194,9 +196,11 @@ def coordinated_pairs(posts: DataFrame, min_shared: int = 3, account_col: str =
         posts.where(F.col("content").isNotNull() & F.col(account_col).isNotNull())
         .select(TREND, "content", F.col(account_col).alias("acct")).distinct()
     )
-    authors = members.groupBy(TREND, "content").agg(F.count(F.lit(1)).alias("df"))
+    authors = members.groupBy(TREND, "content").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= 2)
+    # texts of one author are in no pair
+    members = members.join(authors, [TREND, "content"])
     sizes = members.groupBy(TREND, "acct").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared)
-    ranked = members.join(sizes, [TREND, "acct"]).join(authors, [TREND, "content"]).where(F.col("df") >= 2)
+    ranked = members.join(sizes, [TREND, "acct"])
     rarest_first = Window.partitionBy(TREND, "acct").orderBy("df", "content")
     prefix = ranked.withColumn("pos", F.row_number().over(rarest_first)).where(
         F.col("pos") <= F.col("n") - min_shared + 1).select(TREND, "content", "acct", "n")
@@ -209,6 +213,7 @@ def coordinated_pairs(posts: DataFrame, min_shared: int = 3, account_col: str =
         F.when(F.col("n1") <= F.col("n2"), F.col("u1")).otherwise(F.col("u2")).alias("probe"),
         F.when(F.col("n1") <= F.col("n2"), F.col("u2")).otherwise(F.col("u1")).alias("other"),
     )
+    members = members.drop("df")
     expanded = small_first.join(members.withColumnRenamed("acct", "probe"), [TREND, "probe"])
     shared = expanded.join(
         members.withColumnRenamed("acct", "other"), [TREND, "other", "content"], "left_semi"
