@@ -1,8 +1,8 @@
 """Where jobs keep their checkpoints and output.
 
 Jobs that persist data write under the session's `spark.checkpoint.dir`, which on a cluster
-names shared storage; the warehouse directory is the fallback when it is unset. The setting
-is read from the session, never overridden.
+names shared storage. Only a local session may leave it unset; then the warehouse directory serves.
+The setting is read from the session, never overridden.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
