@@ -25,15 +25,16 @@ NESTED_LOOP_ALLOWED = {"all_pairs_audience_overlap"}
 GLOBAL_WINDOW = re.compile(r"windowspecdefinition\([^,()]+ (?:ASC|DESC)")
 
 
-def _jobs():
-    for module in MODULES:
+def jobs_of(modules):
+    """Name and function of every job of some modules."""
+    for module in modules:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and \
                     list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]:
-                yield pytest.param(fn, id=name)
+                yield name, fn
 
 
-@pytest.mark.parametrize("job", list(_jobs()))
+@pytest.mark.parametrize("job", [pytest.param(fn, id=name) for name, fn in jobs_of(MODULES)])
 def test_plan_shape(spark, job):
     df = job(spark, sf_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -20,7 +20,7 @@ from trendlens.plans.reports import run_results_from_dumps, stacked_results
 from trendlens.schema import COLLECTED_NAMES, RAW_NAMES
 from trendlens.sources import tables
 from trendlens.sources.posts import load_trends, read_posts
-from trendlens.sources.sinks import export_posts
+from trendlens.sources.sinks import export_posts, read_clean_posts, write_clean_posts
 
 # Made-up posts for the test, once in the analysis dialect (all text) and once as the
 # collector writes them (epoch milliseconds, arrays, nested user object).
@@ -170,3 +170,15 @@ def test_trend_comparison_matches_its_parts(spark, name):
         for (t, metric) in table:
             if t in (a, b):
                 assert (a, b, metric) in names
+
+
+def test_clean_store_keeps_every_trend_label(spark, tmp_path):
+    labels = ["", "_", "_x", "A b/c", "a", None]
+    posts = clean_posts(tables.post_dumps(spark, sf_dir("sf0.001")).limit(1).drop("sourcehashtag").join(spark.createDataFrame([(x,) for x in labels], "sourcehashtag string")))
+    for _ in range(2):
+        write_clean_posts(posts, str(tmp_path))
+        stored = read_clean_posts(spark, str(tmp_path))
+        assert stored.columns == posts.columns
+        assert sorted(r.sourcehashtag or repr(r.sourcehashtag) for r in stored.collect()) == sorted(x or repr(x) for x in labels)
+        for label in labels[:5]:
+            assert [r.sourcehashtag for r in read_clean_posts(spark, str(tmp_path), label).collect()] == [label]
