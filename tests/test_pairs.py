@@ -5,7 +5,12 @@ from itertools import combinations
 
 import pytest
 
+from trendlens.operators import models
 from trendlens.operators import similarity as sim
+from trendlens.operators.duplicates import coordinated_pairs
+from trendlens.operators.networks import improbable_pairs
+from trendlens.operators.pairs import shared_counts
+from trendlens.operators.sentiment import emoji_mood
 
 T = Fraction(4, 5)
 
@@ -36,3 +41,29 @@ def test_texts_that_only_meet_are_no_candidates(posts):
     keyed = sim.minhash_bands(sim.text_word_sets(raw), 1, 1).selectExpr("1 AS band", "key", "n", "map0", "map1").distinct()
     true = sum(similar(*p) for p in combinations([t for t in texts if t.split()], 2))
     assert true <= sim._candidates(keyed, "band", T).count() <= true + 5
+
+
+@pytest.fixture(scope="module")
+def members(spark):
+    rows = [(i, f"a{w:02}") for i in range(12) for w in range(40) if w % (i + 1) < 3]
+    return rows, spark.createDataFrame(rows, "item int, who string")
+
+
+def test_shared_items_are_counted_exactly(members):
+    rows, frame = members
+    items = {}
+    for item, who in rows:
+        items.setdefault(who, set()).add(item)
+    want = {(a, b, n) for a, b in combinations(sorted(items), 2) if (n := len(items[a] & items[b])) >= 3}
+    assert {tuple(r) for r in shared_counts(frame, 3).collect()} == want
+
+
+def shuffles_pairs(frame):
+    """Whether a shuffle stands above the step that forms pairs."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return "holders_b" not in plan or "Exchange" in plan[:plan.index("Generate explode(holders_b")]
+
+
+def test_pairs_of_accounts_are_never_shuffled(spark):
+    posts = spark.createDataFrame([("A", f"text {t}", f"u{u}") for t in range(4) for u in range(5)], "sourcehashtag string, content string, username string")
+    assert not shuffles_pairs(coordinated_pairs(posts))
