@@ -67,3 +67,8 @@ def shuffles_pairs(frame):
 def test_pairs_of_accounts_are_never_shuffled(spark):
     posts = spark.createDataFrame([("A", f"text {t}", f"u{u}") for t in range(4) for u in range(5)], "sourcehashtag string, content string, username string")
     assert not shuffles_pairs(coordinated_pairs(posts))
+
+
+def test_improbable_pairs_are_never_shuffled(spark):
+    posts = [(f"u{u}", f"2020-01-01 00:{m:02}:00+00:00", "['Tag']", "text") for u in range(5) for m in range(9)]
+    assert not shuffles_pairs(improbable_pairs(spark.createDataFrame(posts, "username string, date string, hashtags string, content string")))
