@@ -86,3 +86,10 @@ def test_label_propagation_ends_without_free_rounds(spark, monkeypatch):
                 other = label[b if node == a else a]
                 votes[other] = votes.get(other, 0) + weight
         assert votes[own] == max(votes.values())
+
+
+def test_emoji_are_counted_without_patterns(spark):
+    mood = emoji_mood("text")
+    assert "regexp" not in str(mood)
+    rows = spark.createDataFrame([("🎉🎉😡 x",), ("❤️",), ("none",), (None,)], "text string").select(mood.alias("m")).collect()
+    assert [r.m for r in rows] == [pytest.approx(1 / 3), 1.0, None, None]
