@@ -8,7 +8,7 @@ import pytest
 from trendlens.operators import models
 from trendlens.operators import similarity as sim
 from trendlens.operators.duplicates import coordinated_pairs
-from trendlens.operators.networks import improbable_pairs
+from trendlens.operators.networks import copy_followers, improbable_pairs
 from trendlens.operators.pairs import shared_counts
 from trendlens.operators.sentiment import emoji_mood
 
@@ -74,6 +74,14 @@ def test_improbable_pairs_are_never_shuffled(spark):
     assert not shuffles_pairs(improbable_pairs(spark.createDataFrame(posts, "username string, date string, hashtags string, content string")))
 
 
+def test_followers_are_counted_where_pairs_are_formed(spark):
+    posts = [(10 * m + u, f"u{u}", f"2020-01-01 00:{m:02}:{5 * u:02}+00:00", f"text {m}") for u in range(5) for m in range(0, 9, 3)]
+    found = copy_followers(spark.createDataFrame(posts, "id long, username string, date string, content string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode(leads" in plan and "Exchange" not in plan[:plan.index("Generate explode(leads")]
+    assert {tuple(r) for r in found.collect()} == {(f"u{a}", f"u{b}", 3) for a, b in combinations(range(5), 2)}
+
+
 def test_label_propagation_ends_without_free_rounds(spark, monkeypatch):
     monkeypatch.setattr(models, "FREE_ROUNDS", 0)
     edges = [(f"{side}{i}", f"{side}{j}", 1.0) for side in "xy" for i, j in combinations(range(5), 2)] + [("x0", "y0", 1.0)]
