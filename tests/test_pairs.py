@@ -11,6 +11,7 @@ from trendlens.operators.duplicates import coordinated_pairs
 from trendlens.operators.networks import copy_followers, improbable_pairs
 from trendlens.operators.pairs import shared_counts
 from trendlens.operators.sentiment import emoji_mood
+from trendlens.plans.models import community_edges
 
 T = Fraction(4, 5)
 
@@ -82,6 +83,14 @@ def test_followers_are_counted_where_pairs_are_formed(spark):
     assert {tuple(r) for r in found.collect()} == {(f"u{a}", f"u{b}", 3) for a, b in combinations(range(5), 2)}
 
 
+def test_community_edges_hash_texts_once(spark):
+    posts = [("A", "u1", "same text"), ("A", "u2", "same text"), ("A", "u2", "same text"), ("A", "u3", "own text for @u1")]
+    edges = community_edges(spark.createDataFrame(posts, "sourcehashtag string, username string, content string"))
+    # texts are stored under their hashes, and only mentions are still to be read
+    assert "xxhash64(sourcehashtag" not in edges._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.a, r.b[0], r.weight) for r in edges.collect()) == [("@u1", "#", 1.0), ("@u2", "#", 2.0), ("@u3", "@", 1.0)]
+
+
 def test_label_propagation_ends_without_free_rounds(spark, monkeypatch):
     monkeypatch.setattr(models, "FREE_ROUNDS", 0)
     edges = [(f"{side}{i}", f"{side}{j}", 1.0) for side in "xy" for i, j in combinations(range(5), 2)] + [("x0", "y0", 1.0)]
