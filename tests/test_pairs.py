@@ -44,6 +44,21 @@ def test_texts_that_only_meet_are_no_candidates(posts):
     assert true <= sim._candidates(keyed, "band", T).count() <= true + 5
 
 
+@pytest.mark.parametrize("common", [3, 1000])
+def test_near_copies_are_found_with_few_common_words(posts, monkeypatch, common):
+    monkeypatch.setattr(sim, "COMMON_WORDS", common)
+    test_near_copies_are_all_found(posts)
+
+
+def test_texts_are_dealt_out_once_and_words_never(posts):
+    found = sim.near_duplicate_pairs(posts[1])
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 1
+    words = plan[plan.index("Window"):]
+    assert "Exchange" not in words[:words.index("Generate explode(words")].replace("BroadcastExchange", "")
+
+
 @pytest.fixture(scope="module")
 def members(spark):
     rows = [(i, f"a{w:02}") for i in range(12) for w in range(40) if w % (i + 1) < 3]
