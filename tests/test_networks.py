@@ -6,12 +6,13 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from oracle import duck
-from trendlens.operators import activity, graph, networks, sketches
+from trendlens.operators import activity, graph, neighbours, networks, sketches
 from trendlens.plans import metrics as pm
 from trendlens.plans import networks as pn
 from trendlens.plans import warehouse as pw
@@ -45,6 +46,22 @@ def test_cores_match_plain_peeling(spark):
     assert networks.network_cores(spark.createDataFrame([], "a string, b string")).count() == 0
 
 
+def test_cores_of_a_network_in_many_parts(spark, monkeypatch):
+    # made up: random links, and a group of twelve that are all linked
+    monkeypatch.setattr(networks, "PART_LINKS", 60)
+    monkeypatch.setattr(networks, "BLOCK_LINKS", 30)
+    draw = random.Random(6)
+    edges = {tuple(sorted(draw.sample(range(70), 2))) for _ in range(180)} | set(combinations(range(20, 32), 2))
+    found = networks.network_cores(spark.createDataFrame(list(edges), "a long, b long"))
+    assert {tuple(r) for r in found.collect()} == plain_cores(edges)
+
+
+def test_links_of_a_dense_group_take_less_than_a_byte():
+    codes = np.array([a * 400 + b for a in range(400) for b in range(400) if a != b])
+    packed = neighbours.pack(codes)
+    assert len(packed) < len(codes) / 4 and (neighbours.unpack(packed) == codes).all()
+
+
 def tail(least, expected):
     if least <= expected:
         return 1.0
